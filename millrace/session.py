@@ -33,18 +33,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs write their persistent tables and lineage cuts below it, so it must be storage
-    that every executor sees.
+    that every executor sees. When neither is set, a folder below the SQL warehouse is
+    used and registered as the checkpoint folder.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not directory:
+            # Unset: fall back to a folder in the warehouse, which a cluster keeps on
+            # shared storage as well.
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            directory = f"{warehouse}/_millrace_checkpoints"
+        spark.sparkContext.setCheckpointDir(directory)
+        directory = spark.sparkContext.getCheckpointDir()
     return directory.rstrip("/")
 
 
