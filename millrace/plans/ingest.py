@@ -104,12 +104,19 @@ def duplicate_targets(items: DataFrame) -> DataFrame:
     )
 
 
-def land_items(spark: SparkSession, items: DataFrame, output: str, mode: str = "overwrite") -> DataFrame:
+def land_items(
+    spark: SparkSession,
+    items: DataFrame,
+    output: str,
+    mode: str = "overwrite",
+    manifest_path: str | None = None,
+) -> DataFrame:
     """Write ``items`` to ``output``, read every object back, and return the manifest.
 
     Fails before writing anything if two items share a target. The manifest is written
-    as a table below the checkpoint folder and returned from there, so the writes run
-    exactly once however often the result is used.
+    as a table (at ``manifest_path``, replacing it, else below the checkpoint folder)
+    and returned from there, so the writes run exactly once however often the result
+    is used.
     """
     clash = duplicate_targets(items).limit(1).collect()
     if clash:
@@ -127,8 +134,8 @@ def land_items(spark: SparkSession, items: DataFrame, output: str, mode: str = "
     manifest = items.drop("content").join(check, "target_path", "left").select(
         *MANIFEST_COLUMNS[:-1], F.coalesce(F.col("verified"), F.lit(False)).alias("verified")
     )
-    location = scratch_path(spark, "manifest")
-    manifest.write.parquet(location)
+    location = manifest_path or scratch_path(spark, "manifest")
+    manifest.write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)
 
 
