@@ -59,3 +59,15 @@ def catalog_category_query(spark: SparkSession, tables: str, category: str = DEF
 def catalog_preview(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     """The ``n`` products with the smallest ids: a repeatable preview (a top-n sort)."""
     return preview(read_table(spark, tables, "products"), n, order_by=[F.col("ProductID")])
+
+
+# --- the same results stated in SQL (DuckDB dialect, tables as views by name) -------
+
+#: The catalog read back after the CSV round trip is the catalog itself.
+PRODUCTS_CSV_ROUND_TRIP_SQL = "SELECT ProductID, ProductName, Category, ListPrice FROM products"
+
+#: Name and price of the products in the standard category.
+CATALOG_CATEGORY_QUERY_SQL = "SELECT ProductName, ListPrice FROM products WHERE Category = 'Gravel Bikes'"
+
+#: The twenty products with the smallest ids.
+CATALOG_PREVIEW_SQL = "SELECT * FROM products ORDER BY ProductID LIMIT 20"

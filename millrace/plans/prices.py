@@ -240,3 +240,112 @@ def render_text_table(spark: SparkSession, tables: str) -> DataFrame:
 
 #: Sort keys of the rendered stocks report.
 RENDER_ORDER = ["stock_name", "Date", "Open", "Close", "company_name"]
+
+
+# --- the same results stated in SQL (DuckDB dialect, tables as views by name) -------
+
+#: Every quote row with the ticker of its exact company-name match, NULL on a miss.
+ENRICH_QUOTES_SQL = """
+SELECT q.file_path, q.line_no, q."Date", q."Open", q."Close", q.company_name, q.loaded_at,
+       c.stock_name
+FROM quotes q LEFT JOIN companies c ON q.company_name = c.company_name
+"""
+
+#: Distinct quote rows.
+DEDUPE_QUOTES_SQL = "SELECT DISTINCT * FROM quotes"
+
+#: Latest landing per (company_name, Date).
+CURRENT_QUOTES_SQL = """
+SELECT company_name, "Date", "Open", "Close", loaded_at, file_path, line_no
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_name, "Date"
+                               ORDER BY loaded_at DESC, file_path DESC, line_no DESC) AS rn
+  FROM quotes WHERE company_name IS NOT NULL AND "Date" IS NOT NULL
+) WHERE rn = 1
+"""
+
+#: The stocks table built from the current quotes.
+BUILD_STOCKS_TABLE_SQL = f"""
+SELECT cq."Date", cq."Open", cq."Close", cq.company_name, c.stock_name
+FROM ({CURRENT_QUOTES_SQL}) cq LEFT JOIN companies c ON cq.company_name = c.company_name
+"""
+
+#: Company names the exact lookup misses, with the ticker a trimmed, upper-cased
+#: spelling would find.
+UNMAPPED_COMPANIES_SQL = r"""
+SELECT u.company_name, u.n_rows, u.n_files, c.stock_name AS candidate
+FROM (
+  SELECT company_name, count(*) AS n_rows, count(DISTINCT file_path) AS n_files
+  FROM quotes q
+  WHERE NOT EXISTS (SELECT 1 FROM companies c WHERE c.company_name = q.company_name)
+  GROUP BY company_name
+) u
+LEFT JOIN companies c
+  ON upper(regexp_replace(u.company_name, '^\s+|\s+$', '', 'g')) = c.company_name
+"""
+
+#: Deliveries landed more than 30 days after their last trading day.
+LATE_QUOTE_FILES_SQL = """
+SELECT file_path, loaded_at, n_rows, last_date,
+       CAST(date_diff('day', last_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS lag_days
+FROM (
+  SELECT file_path, loaded_at, count(*) AS n_rows, max("Date") AS last_date
+  FROM quotes GROUP BY file_path, loaded_at
+)
+WHERE last_date IS NOT NULL
+  AND date_diff('day', last_date, CAST(timezone('UTC', loaded_at) AS DATE)) > 30
+"""
+
+_RETURN = """CASE WHEN "Open" <> 0 THEN ("Close" - "Open") / "Open" * 100 END"""
+_RANGE = """"Date" BETWEEN DATE '2017-01-03' AND DATE '2017-08-05'"""
+_SIX_ROWS = """avg("Open") OVER (PARTITION BY stock_name
+                   ORDER BY "Date", "Open" NULLS FIRST, "Close" NULLS FIRST
+                   ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)"""
+
+#: Open-to-close return in percent, every ticker, standard range.
+DAILY_RETURN_SQL = f"""
+SELECT stock_name, "Date", "Open", "Close", {_RETURN} AS daily_return_rate
+FROM stocks WHERE stock_name IS NOT NULL AND {_RANGE}
+"""
+
+#: Open-to-close return in percent of HCY, standard range.
+TICKER_DAILY_RETURN_SQL = f"""
+SELECT "Date", {_RETURN} AS daily_return_rate
+FROM stocks WHERE stock_name = 'HCY' AND {_RANGE}
+"""
+
+#: Six-row moving average of Open per ticker, standard range.
+MOVING_AVERAGE_SQL = f"""
+SELECT stock_name, "Date", "Open", {_SIX_ROWS} AS moving_average
+FROM stocks WHERE stock_name IS NOT NULL AND {_RANGE}
+"""
+
+#: Six-row moving average of Open of HCY, standard range.
+TICKER_MOVING_AVERAGE_SQL = f"""
+SELECT "Date", "Open", {_SIX_ROWS} AS moving_average
+FROM stocks WHERE stock_name = 'HCY' AND {_RANGE}
+"""
+
+#: Both measures of HCY over the same rows: what the two reports hold.
+STOCK_REPORT_SQL = f"""
+SELECT "Date", "Open", {_RETURN} AS daily_return_rate, {_SIX_ROWS} AS moving_average
+FROM stocks WHERE stock_name = 'HCY' AND {_RANGE}
+"""
+
+#: Six-row moving average of Open per mapped company over its current quotes.
+CURRENT_QUOTE_MOVING_AVERAGE_SQL = f"""
+SELECT cq.company_name, c.stock_name, cq."Date", cq."Open",
+       avg(cq."Open") OVER (PARTITION BY cq.company_name ORDER BY cq."Date"
+                            ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS moving_average
+FROM ({CURRENT_QUOTES_SQL}) cq JOIN companies c ON cq.company_name = c.company_name
+WHERE cq."Date" BETWEEN DATE '2017-01-03' AND DATE '2017-08-05'
+"""
+
+#: Every file with its container, name and whether a merge reads it.
+MERGE_INPUT_FILES_SQL = """
+SELECT path, split_part(path, '/', 1) AS container,
+       substr(path, length(split_part(path, '/', 1)) + 2) AS name,
+       (substr(path, length(split_part(path, '/', 1)) + 2) LIKE '%.csv'
+        AND NOT starts_with(substr(path, length(split_part(path, '/', 1)) + 2), 'merged_data')) AS selected
+FROM files WHERE kind = 'file'
+"""

@@ -126,3 +126,100 @@ def ingest_folder(spark: SparkSession, tables: str, output: str | None = None) -
     """Land the whole tree in a store below ``output`` and return the checked manifest."""
     store = output.rstrip("/") if output else scratch_path(spark, "ingest_folder")
     return IG.ingest_folder(spark, _files(spark, tables), f"{store}/objects")
+
+
+# --- the same results stated in SQL (DuckDB dialect, tables as views by name) -------
+
+#: Every regular file with its byte length and modification time.
+LIST_FILES_SQL = """
+SELECT path, CAST(octet_length(content) AS BIGINT) AS n_bytes, modified_at
+FROM files WHERE kind = 'file'
+"""
+
+#: Directory rows and every proper prefix of a path, with their depth.
+LIST_DIRECTORIES_SQL = """
+WITH parts AS (SELECT path, kind, string_split(path, '/') AS seg FROM files)
+SELECT DISTINCT path, CAST(len(string_split(path, '/')) AS INTEGER) AS depth
+FROM (
+  SELECT regexp_replace(path, '/+$', '') AS path FROM parts WHERE kind = 'dir'
+  UNION ALL
+  SELECT array_to_string(list_slice(seg, 1, i), '/') AS path
+  FROM parts, LATERAL (SELECT unnest(range(1, len(seg))) AS i)
+) WHERE path <> ''
+"""
+
+_BASE = "regexp_extract(path, '[^/]*$')"
+_EXT = f"regexp_extract({_BASE}, '^\\.*[^.].*?(\\.[^.]*)$', 1)"
+
+#: Parent folder, base name and extension of every path.
+PATH_PARTS_SQL = f"""
+SELECT path,
+       CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/[^/]*$', 1) ELSE '' END AS parent,
+       {_BASE} AS name,
+       {_EXT} AS extension
+FROM files
+"""
+
+#: Ingestion's action per file, from its extension.
+ROUTE_BY_EXTENSION_SQL = f"""
+SELECT path, {_EXT} AS extension,
+       CASE {_EXT} WHEN '.parquet' THEN 'render' WHEN '.zip' THEN 'expand' ELSE 'copy' END AS action
+FROM files WHERE kind = 'file'
+"""
+
+#: Rows whose permissions differ, NULL-safe, from those of their directory.
+PERMISSION_DRIFT_SQL = """
+SELECT f.path, f.permissions, d.permissions AS expected
+FROM files f
+JOIN files d
+  ON d.kind = 'dir'
+ AND d.path = CASE WHEN contains(f.path, '/') THEN regexp_extract(f.path, '^(.*)/[^/]*$', 1) ELSE '' END
+WHERE f.permissions IS DISTINCT FROM d.permissions
+"""
+
+#: Destination path of every file below store:/data.
+LANDING_PATHS_SQL = "SELECT path, 'store:/data/' || path AS target FROM files WHERE kind = 'file'"
+
+#: Prefix, 16 hex digits of SHA-256 of the path, and the extension.
+UNIQUE_OBJECT_NAMES_SQL = f"""
+SELECT path, 'upload-' || substr(sha256(path), 1, 16) || {_EXT} AS object_name
+FROM files WHERE kind = 'file'
+"""
+
+#: Path, kind, owner and UTC time, each padded with spaces to 60, 6, 14 and 19 characters.
+FIXED_WIDTH_LISTING_SQL = """
+WITH v AS (
+  SELECT path, kind, owner,
+         strftime(timezone('UTC', modified_at), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM files
+)
+SELECT path,
+       coalesce(path, '') || repeat(' ', greatest(0, 60 - length(coalesce(path, ''))))
+    || coalesce(kind, '') || repeat(' ', greatest(0, 6 - length(coalesce(kind, ''))))
+    || coalesce(owner, '') || repeat(' ', greatest(0, 14 - length(coalesce(owner, ''))))
+    || coalesce(ts, '') || repeat(' ', greatest(0, 19 - length(coalesce(ts, '')))) AS line
+FROM v
+"""
+
+#: Source files against stored objects, path by path.
+VERIFY_COPY_SQL = """
+SELECT coalesce(s.path, t.path) AS path,
+       CASE WHEN t.path IS NULL THEN 'missing'
+            WHEN s.path IS NULL THEN 'extra'
+            WHEN s.content IS NOT DISTINCT FROM t.content THEN 'equal'
+            ELSE 'different' END AS status,
+       CAST(octet_length(s.content) AS BIGINT) AS source_bytes,
+       CAST(octet_length(t.content) AS BIGINT) AS target_bytes
+FROM (SELECT path, content FROM files WHERE kind = 'file') s
+FULL OUTER JOIN (SELECT path, content FROM landed) t ON s.path = t.path
+"""
+
+#: Source files the store lacks or holds with other bytes.
+RESUME_COPY_SQL = """
+SELECT s.path,
+       CASE WHEN t.path IS NULL THEN 'missing' ELSE 'different' END AS reason,
+       CAST(octet_length(s.content) AS BIGINT) AS n_bytes
+FROM (SELECT path, content FROM files WHERE kind = 'file') s
+LEFT JOIN landed t ON s.path = t.path
+WHERE t.path IS NULL OR s.content IS DISTINCT FROM t.content
+"""
