@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.tables import regular_files
+from ..sources.tables import regular_files, spread
 
 # Functions run on executors are shipped by value, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,7 +82,7 @@ def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.
 
 def zip_archives(files: DataFrame) -> DataFrame:
     """The ``.zip`` files of a file table (case-sensitive)."""
-    return regular_files(files).filter(F.col("path").endswith(".zip")).select("path", "content")
+    return spread(regular_files(files).filter(F.col("path").endswith(".zip")).select("path", "content"))
 
 
 def expand_zip(files: DataFrame, with_content: bool = False) -> DataFrame:
@@ -155,5 +155,5 @@ def read_parquet_contents(parquet_files: DataFrame, schema: T.StructType = PARQU
 
 def read_parquet_files(files: DataFrame, schema: T.StructType = PARQUET_PRICE_SCHEMA) -> DataFrame:
     """Every ``.parquet`` file of a file table as one table of ``schema`` columns."""
-    picked = regular_files(files).filter(F.col("path").endswith(".parquet"))
-    return read_parquet_contents(picked, schema)
+    picked = regular_files(files).filter(F.col("path").endswith(".parquet")).select("path", "content")
+    return read_parquet_contents(spread(picked), schema)

@@ -9,6 +9,7 @@ Every object is read back and its digest compared with what was written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from ..operators.files import resume_copy
 from ..operators.render import render_lines
 from ..session import scratch_path
 from ..sinks.objects import read_back, read_objects, write_objects
-from ..sources.tables import regular_files
+from ..sources.tables import regular_files, spread
 
 MANIFEST_COLUMNS = [
     "source_path",
@@ -48,7 +49,7 @@ def render_parquet_texts(parquet_files: DataFrame) -> DataFrame:
 
 def plan_items(files: DataFrame) -> DataFrame:
     """Manifest rows before writing, with the bytes to write in ``content``."""
-    regular = regular_files(files).select("path", "content", P.extension("path").alias("ext"))
+    regular = spread(regular_files(files).select("path", "content", P.extension("path").alias("ext")))
     measured = regular.select(
         "path",
         "ext",
@@ -110,32 +111,45 @@ def land_items(
     output: str,
     mode: str = "overwrite",
     manifest_path: str | None = None,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``items`` to ``output``, read every object back, and return the manifest.
 
-    Fails before writing anything if two items share a target. The manifest is written
-    as a table (at ``manifest_path``, replacing it, else below the checkpoint folder)
-    and returned from there, so the writes run exactly once however often the result
-    is used.
+    Fails before writing anything if two items share a target, or if a target is among
+    ``taken`` (``target_path`` of objects landed earlier). The items are planned once and
+    kept; what was written is recorded as a table before it is read back, so every
+    object is written exactly once. The manifest is written as a table (at
+    ``manifest_path``, replacing it, else below the checkpoint folder) and returned from
+    there.
     """
-    clash = duplicate_targets(items).limit(1).collect()
-    if clash:
-        raise ValueError(f"two items share the target {clash[0]['target_path']!r}")
-    to_write = items.filter(F.col("target_path").isNotNull())
-    written = write_objects(to_write, output, mode)
-    stored = read_back(written.select("target_path"), output)
-    check = written.join(stored, "target_path").select(
-        "target_path",
-        (
-            (F.col("written_sha256") == F.col("stored_sha256"))
-            & (F.col("written_bytes") == F.col("stored_bytes"))
-        ).alias("verified"),
-    )
-    manifest = items.drop("content").join(check, "target_path", "left").select(
-        *MANIFEST_COLUMNS[:-1], F.coalesce(F.col("verified"), F.lit(False)).alias("verified")
-    )
-    location = manifest_path or scratch_path(spark, "manifest")
-    manifest.write.mode("overwrite").parquet(location)
+    items = items.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clash = duplicate_targets(items).limit(1).collect()
+        if clash:
+            raise ValueError(f"two items share the target {clash[0]['target_path']!r}")
+        if taken is not None:
+            again = items.join(taken, "target_path", "left_semi").limit(1).collect()
+            if again:
+                raise ValueError(f"target {again[0]['target_path']!r} was landed by an earlier item")
+        location = manifest_path or scratch_path(spark, "manifest")
+        to_write = items.filter(F.col("target_path").isNotNull())
+        record = f"{location}._written"
+        write_objects(to_write, output, mode).write.mode("overwrite").parquet(record)
+        written = spark.read.parquet(record)
+        stored = read_back(written.select("target_path"), output)
+        check = written.join(stored, "target_path").select(
+            "target_path",
+            (
+                (F.col("written_sha256") == F.col("stored_sha256"))
+                & (F.col("written_bytes") == F.col("stored_bytes"))
+            ).alias("verified"),
+        )
+        manifest = items.drop("content").join(check, "target_path", "left").select(
+            *MANIFEST_COLUMNS[:-1], F.coalesce(F.col("verified"), F.lit(False)).alias("verified")
+        )
+        manifest.write.mode("overwrite").parquet(location)
+    finally:
+        items.unpersist()
     return spark.read.parquet(location)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,10 +91,18 @@ def merge_price_files(
     lacking = sorted(wanted - present)
     if lacking:
         raise ValueError(f"containers with no selected price file: {lacking}")
-    merged, rejected = PF.merge_price_rows(files, read_table(spark, tables, "companies"))
-    merged = merged.filter(F.col("container").isin(sorted(wanted)))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    write_csv(merged, f"{out}/merged", partition_by=["container"])
+    # Parsed once and kept (spilling to disk when large) for both outputs.
+    candidates = (
+        PF.candidate_files(files)
+        .filter(F.col("container").isin(sorted(wanted)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        merged, rejected = PF.merge_price_rows(candidates, read_table(spark, tables, "companies"))
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+        write_csv(merged, f"{out}/merged", partition_by=["container"])
+    finally:
+        candidates.unpersist()
     back = scan_csv(spark, f"{out}/merged", schema=MERGED_SCHEMA)
     return back.select(*[f.name for f in MERGED_SCHEMA.fields])
 

@@ -12,6 +12,7 @@ Every job returns its output table read back, with the columns of the one-off jo
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,9 +110,13 @@ def stream_merge_price_files(
     companies = read_table(spark, tables, "companies")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged, rejected = PF.merge_price_rows(batch, companies)
-        rejected.write.mode("overwrite").parquet(batch_folder(f"{out}/rejected", batch_id))
-        merged.write.mode("overwrite").parquet(batch_folder(f"{out}/merged", batch_id))
+        candidates = PF.candidate_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged, rejected = PF.merge_price_rows(candidates, companies)
+            rejected.write.mode("overwrite").parquet(batch_folder(f"{out}/rejected", batch_id))
+            merged.write.mode("overwrite").parquet(batch_folder(f"{out}/merged", batch_id))
+        finally:
+            candidates.unpersist()
 
     run_until_caught_up(files, f"{out}/_checkpoint", handler=merge)
     return _read_batches(spark, f"{out}/merged", MERGED_SCHEMA)
@@ -133,14 +138,23 @@ def stream_ingest_folder(
     manifest_root = f"{out}/manifest"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        items = IG.plan_items(batch)
-        if path_exists(spark, manifest_root):
-            earlier = spark.read.parquet(manifest_root).filter(F.col("batch_id") != batch_id)
-            taken = earlier.filter(F.col("target_path").isNotNull()).select("target_path")
-            clash = items.join(taken, "target_path", "left_semi").limit(1).collect()
-            if clash:
-                raise ValueError(f"target {clash[0]['target_path']!r} was landed by an earlier item")
-        IG.land_items(spark, items, f"{out}/objects", manifest_path=batch_folder(manifest_root, batch_id))
+        # The batch feeds several jobs; keep it rather than re-running the stream's plan.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            items = IG.plan_items(batch)
+            taken = None
+            if path_exists(spark, manifest_root):
+                earlier = spark.read.parquet(manifest_root).filter(F.col("batch_id") != batch_id)
+                taken = earlier.filter(F.col("target_path").isNotNull()).select("target_path")
+            IG.land_items(
+                spark,
+                items,
+                f"{out}/objects",
+                manifest_path=batch_folder(manifest_root, batch_id),
+                taken=taken,
+            )
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(files, f"{out}/_checkpoint", handler=land)
     return _read_batches(spark, manifest_root, MANIFEST_SCHEMA)

@@ -15,7 +15,7 @@ from ..operators import devices as DV
 from ..operators import files as FL
 from ..operators.render import render_lines
 from ..session import scratch_path
-from ..sources.tables import read_table, regular_files
+from ..sources.tables import read_table, regular_files, spread
 from . import ingest as IG
 
 
@@ -86,7 +86,7 @@ def parquet_to_text(spark: SparkSession, tables: str) -> DataFrame:
     widths are per file; lines are never gathered across files.
     """
     picked = regular_files(_files(spark, tables)).filter(F.col("path").endswith(".parquet"))
-    rows = A.read_parquet_contents(picked)
+    rows = A.read_parquet_contents(spread(picked.select("path", "content")))
     cols = [c for c in rows.columns if c not in ("path", "row_index")]
     lines = render_lines(rows, cols, group_by=["path"], order_by=["row_index"])
     return lines.select(

@@ -23,6 +23,20 @@ def regular_files(files: DataFrame) -> DataFrame:
     return files.filter(F.col("kind") == F.lit("file"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A file table stored in few row groups arrives in few partitions, and per-file work
+    (parsing, hashing, archive expansion) would then run in few tasks. Such input is
+    redistributed round-robin; input that already has enough partitions is returned as
+    it is, so a large table is never shuffled for this.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def scan_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """A file table for the files below ``root``, read with Spark's ``binaryFile`` source.
 
