@@ -48,6 +48,15 @@ def member_is_safe(name: str) -> bool:
     return ".." not in name.replace("\\", "/").split("/")
 
 
+def _digest_member(zf, info) -> tuple[int, str]:
+    digest, size = hashlib.sha256(), 0
+    with zf.open(info) as stream:
+        while chunk := stream.read(1 << 20):
+            digest.update(chunk)
+            size += len(chunk)
+    return size, digest.hexdigest()
+
+
 def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.DataFrame]:
     import zipfile
 
@@ -55,25 +64,26 @@ def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.
     for batch in batches:
         out = []
         for archive, content in zip(batch["path"], batch["content"]):
+            if content is None:
+                out.append((archive, None, None, None, None, None, None))
+                continue
             try:
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
                     rows = []
                     for info in zf.infolist():
                         is_dir = info.filename.endswith("/")
-                        data = b"" if is_dir else zf.read(info)
-                        if len(data) > MAX_MEMBER_BYTES:
-                            raise ValueError(f"zip member over {MAX_MEMBER_BYTES} bytes")
-                        rows.append(
-                            (
-                                archive,
-                                info.filename,
-                                is_dir,
-                                len(data),
-                                hashlib.sha256(data).hexdigest(),
-                                member_is_safe(info.filename),
-                                data if with_content else None,
-                            )
-                        )
+                        safe = member_is_safe(info.filename)
+                        if with_content:
+                            # The bytes must fit in one cell.
+                            if info.file_size > MAX_MEMBER_BYTES:
+                                raise ValueError(f"zip member over {MAX_MEMBER_BYTES} bytes: {info.filename}")
+                            data = zf.read(info)
+                            size, sha = len(data), hashlib.sha256(data).hexdigest()
+                        else:
+                            # Listing only: stream the member, whatever its size.
+                            data = None
+                            size, sha = _digest_member(zf, info)
+                        rows.append((archive, info.filename, is_dir, size, sha, safe, data))
                 out.extend(rows)
             except (zipfile.BadZipFile, EOFError, OSError, NotImplementedError, RuntimeError):
                 out.append((archive, None, None, None, None, None, None))
@@ -131,7 +141,13 @@ def _read_parquet(batches, schema: T.StructType):
     names = ["path", "row_index", *[n for n, _ in targets]]
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            table = pq.read_table(pa.BufferReader(content))
+            if content is None:
+                continue
+            try:
+                table = pq.read_table(pa.BufferReader(content))
+            except (pa.ArrowInvalid, OSError):
+                # Not a readable Parquet file: it contributes no rows.
+                continue
             n = table.num_rows
             arrays = [pa.array([path] * n, pa.string()), pa.array(range(n), pa.int64())]
             for name, atype in targets:
