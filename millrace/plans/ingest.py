@@ -133,7 +133,7 @@ def land_items(
                 raise ValueError(f"target {again[0]['target_path']!r} was landed by an earlier item")
         location = manifest_path or scratch_path(spark, "manifest")
         to_write = items.filter(F.col("target_path").isNotNull())
-        record = f"{location}._written"
+        record = scratch_path(spark, "written")
         write_objects(to_write, output, mode).write.mode("overwrite").parquet(record)
         written = spark.read.parquet(record)
         stored = read_back(written.select("target_path"), output)
