@@ -137,7 +137,9 @@ def current_quotes(spark: SparkSession, tables: str, output: str | None = None)
     batch = read_table(spark, tables, "quotes").select(
         "company_name", "Date", "Open", "Close", "loaded_at", "file_path", "line_no"
     )
-    table = Q.upsert_latest(spark, batch, f"{out}/current", quarantine_path=f"{out}/quarantine")
+    _, rejected = Q.split_valid_keys(batch)
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    table = Q.upsert_latest(spark, batch, f"{out}/current")
     return table.select("company_name", "Date", "Open", "Close", "loaded_at", "file_path", "line_no")
 
 

@@ -117,9 +117,21 @@ def verify_copy(spark: SparkSession, tables: str) -> DataFrame:
     return FL.verify_copy(_files(spark, tables), read_table(spark, tables, "landed"))
 
 
-def resume_copy(spark: SparkSession, tables: str) -> DataFrame:
-    """Source files the store lacks or holds with other bytes."""
-    return FL.resume_copy(_files(spark, tables), read_table(spark, tables, "landed"))
+def resume_copy(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """List the source files the store lacks or holds with other bytes, and rewrite them.
+
+    The list is written once to ``output/todo`` and the rewritten objects (source bytes
+    and permissions) to ``output/rewritten``; only listed objects are written, never the
+    whole store, and nothing is deleted. ``operators.files.patched_store(landed,
+    rewritten)`` is the store after the repair, against which a second run lists
+    nothing. Returns the list.
+    """
+    out = output.rstrip("/") if output else scratch_path(spark, "resume_copy")
+    files = _files(spark, tables)
+    FL.resume_copy(files, read_table(spark, tables, "landed")).write.mode("overwrite").parquet(f"{out}/todo")
+    todo = spark.read.parquet(f"{out}/todo")
+    FL.rewrite_listed(files, todo).write.mode("overwrite").parquet(f"{out}/rewritten")
+    return todo
 
 
 def ingest_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -140,3 +140,14 @@ def test_ingest_folder_lands_every_item(spark, scale, scratch_dir):
         else:
             assert row["action"] == "rejected" and row["target_path"] is None
     assert not any(str(p).startswith(folder) for p in store.rglob("*"))
+
+
+def test_resume_copy_rewrites_what_it_lists(spark, scratch_dir):
+    from millrace.operators import files as FL
+    from millrace.sources.tables import read_table
+
+    folder = data_dir("odd")
+    listed = tree.resume_copy(spark, folder, output=scratch_dir)
+    assert listed.count() > 0
+    store = FL.patched_store(read_table(spark, folder, "landed"), spark.read.parquet(f"{scratch_dir}/rewritten"))
+    assert FL.resume_copy(read_table(spark, folder, "files"), store).count() == 0
