@@ -81,23 +81,20 @@ def merge_price_files(
     """
     files = read_table(spark, tables, "files")
     out = _out(spark, output, "merge_price_files")
-    present = {
-        r["container"]
-        for r in PF.merge_input_files(files).filter("selected").select("container").distinct().collect()
-    }
-    wanted = set(containers) if containers is not None else present
-    if not wanted:
-        raise ValueError("no selected price file to merge")
-    lacking = sorted(wanted - present)
-    if lacking:
-        raise ValueError(f"containers with no selected price file: {lacking}")
-    # Parsed once and kept (spilling to disk when large) for both outputs.
-    candidates = (
-        PF.candidate_files(files)
-        .filter(F.col("container").isin(sorted(wanted)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Parsed once and kept (spilling to disk when large) for the check and both outputs.
+    candidates = PF.candidate_files(files)
+    if containers is not None:
+        candidates = candidates.filter(F.col("container").isin(sorted(set(containers))))
+    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # One row per top-level folder: the only values gathered to the driver.
+        present = {r["container"] for r in candidates.select("container").distinct().collect()}
+        wanted = set(containers) if containers is not None else present
+        if not wanted:
+            raise ValueError("no selected price file to merge")
+        lacking = sorted(wanted - present)
+        if lacking:
+            raise ValueError(f"containers with no selected price file: {lacking}")
         merged, rejected = PF.merge_price_rows(candidates, read_table(spark, tables, "companies"))
         rejected.write.mode("overwrite").parquet(f"{out}/rejected")
         write_csv(merged, f"{out}/merged", partition_by=["container"])
