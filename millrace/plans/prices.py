@@ -163,6 +163,12 @@ def build_stocks_table(spark: SparkSession, tables: str, output: str | None = No
     return spark.read.parquet(f"{out}/stocks")
 
 
+def quote_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Company days whose closing price was revised between landings, with the first and
+    the current value: what a re-send changed, before the current table is trusted."""
+    return Q.price_revisions(read_table(spark, tables, "quotes"))
+
+
 def late_quote_files(spark: SparkSession, tables: str, max_lag_days: int = 30) -> DataFrame:
     """Deliveries landed more than ``max_lag_days`` after their last trading day."""
     return Q.late_deliveries(read_table(spark, tables, "quotes"), max_lag_days)
@@ -357,3 +363,21 @@ SELECT path, split_part(path, '/', 1) AS container,
         AND NOT starts_with(substr(path, length(split_part(path, '/', 1)) + 2), 'merged_data')) AS selected
 FROM files WHERE kind = 'file'
 """
+
+#: Company days whose Close differs between landings, first and current value.
+QUOTE_REVISIONS_SQL = """
+WITH landings AS (
+  SELECT DISTINCT company_name, "Date", "Close", loaded_at, file_path, line_no
+  FROM quotes WHERE company_name IS NOT NULL AND "Date" IS NOT NULL
+), ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY company_name, "Date" ORDER BY loaded_at, file_path, line_no) AS first_rank,
+    row_number() OVER (PARTITION BY company_name, "Date"
+                       ORDER BY loaded_at DESC, file_path DESC, line_no DESC) AS last_rank
+  FROM landings
+)
+SELECT company_name, "Date", count(*) AS n_landings, count(DISTINCT "Close") AS n_closes,
+       max(CASE WHEN first_rank = 1 THEN "Close" END) AS first_close,
+       max(CASE WHEN last_rank = 1 THEN "Close" END) AS current_close
+FROM ranked GROUP BY company_name, "Date" HAVING count(DISTINCT "Close") > 1
+"""
