@@ -87,14 +87,17 @@ def merge_price_files(
         candidates = candidates.filter(F.col("container").isin(sorted(set(containers))))
     candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # One row per top-level folder: the only values gathered to the driver.
-        present = {r["container"] for r in candidates.select("container").distinct().collect()}
-        wanted = set(containers) if containers is not None else present
-        if not wanted:
-            raise ValueError("no selected price file to merge")
-        lacking = sorted(wanted - present)
-        if lacking:
-            raise ValueError(f"containers with no selected price file: {lacking}")
+        if containers is None:
+            if not candidates.limit(1).collect():
+                raise ValueError("no selected price file to merge")
+        else:
+            # At most one row per container the caller named.
+            present = {r["container"] for r in candidates.select("container").distinct().collect()}
+            if not containers:
+                raise ValueError("no selected price file to merge")
+            lacking = sorted(set(containers) - present)
+            if lacking:
+                raise ValueError(f"containers with no selected price file: {lacking}")
         merged, rejected = PF.merge_price_rows(candidates, read_table(spark, tables, "companies"))
         rejected.write.mode("overwrite").parquet(f"{out}/rejected")
         write_csv(merged, f"{out}/merged", partition_by=["container"])
