@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm import decontaminate
+from millrace.llm import decontaminate, mixing, neardup, quality, sharding
 from millrace.sources.tables import read_table
 
+#: A word: anything between white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold benchmark passages of 13 words, with how much of them is hit."""
@@ -28,3 +31,42 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
         "contaminated",
         F.size(near).alias("n_near_spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85% of their 3-word shingles, and the one to keep."""
+    return neardup.near_duplicates(read_table(spark, tables, "documents"), width=3, percent=85)
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's shard of 16 and its random place there, and its shard of 17."""
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    placed = sharding.shuffle_into_shards(docs, 16, size_col="size")
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"),
+    )
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix of sources weighted 5, 2, 1 takes."""
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    )
+    mixed = mixing.mix_sources(docs)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality score, learnt from three quarters of the labels."""
+    docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = quality.train(docs.filter(~held_out), labels.filter(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
