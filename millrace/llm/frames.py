@@ -1,18 +1,11 @@
-"""Helpers for the schemas of Arrow functions."""
+"""Carrying any columns through an operator that needs column names of its own."""
 
 from __future__ import annotations
 
-import json
+from pyspark.sql import Column, functions as F
 
-from pyspark.sql.types import StructType
 
-
-def nullable(schema: StructType) -> StructType:
-    """The schema with every field nullable, nested ones too, as Arrow returns them."""
-
-    def loosen(node):
-        if isinstance(node, dict):
-            return {k: True if k in ("nullable", "containsNull", "valueContainsNull") else loosen(v) for k, v in node.items()}
-        return [loosen(v) for v in node] if isinstance(node, list) else node
-
-    return StructType.fromJson(loosen(json.loads(schema.json())))
+def carried(columns: list[str]) -> tuple[list[Column], list[Column]]:
+    """Expressions that give the columns neutral names, and those that restore them."""
+    away = [F.col(f"`{name}`").alias(f"carried_{i}") for i, name in enumerate(columns)]
+    return away, [F.col(f"carried_{i}").alias(name) for i, name in enumerate(columns)]

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from millrace.llm.frames import nullable
+from millrace.llm.frames import carried
 from millrace.session import scratch_path
 
 LEAF_ROWS = 50_000
@@ -86,20 +86,21 @@ def mix_sources(
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
-    keys = docs.select(F.struct(*kept).alias("row"), F.col(source_col).alias("source"), F.col(size_col).alias("size"))
+    away, back = carried(kept)
+    keys = docs.select(*away, F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"))
     targets = source_targets(keys.select("source", "size"), "source", "size", weights)
-    mark = F.xxhash64(F.lit(seed), F.col(f"row.{id_col}"), "size")
+    mark = F.xxhash64(F.lit(seed), "id", "size")
     joined = keys.join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
     ).drop("of")
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(MAX_COPIES)))).otherwise(1.0)
     leaf = F.pmod(F.xxhash64(mark, F.monotonically_increasing_id()), F.floor(F.col("source_rows") / LEAF_ROWS) + 1)
     open_rows = joined.select(
-        "row", "source", "size", "source_size", "target",
+        *[c for c in keys.columns if c != "id"], "source_size", "target",
         F.floor(rate).cast("long").alias("whole"), (rate - F.floor(rate)).alias("part"),
         leaf.alias("node"), mark.alias("mark"), F.lit(False).alias("open"),
     )
-    schema = nullable(open_rows.schema)
+    schema = open_rows.schema
     folder = scratch_path(spark, "mixing")
 
     def reduce_node(final: bool):
@@ -133,4 +134,4 @@ def mix_sources(
     mixed = settled[0]
     for part in settled[1:]:
         mixed = mixed.unionByName(part)
-    return mixed.select("row.*", "source_size", "target", (F.col("whole") + F.col("part").cast("long")).alias("copies"))
+    return mixed.select(*back, "source_size", "target", (F.col("whole") + F.col("part").cast("long")).alias("copies"))

@@ -7,9 +7,12 @@ settings meant for production and return one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm import decontaminate, mixing, neardup, quality, sharding
+from millrace.llm import decontaminate, mixing, neardup, quality, sharding, tokencount, tokenfiles
+from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
 #: A word: anything between white space.
@@ -70,3 +73,20 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 4096."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    counted = tokencount.count_tokens(docs, path)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files and describe each as read back from them."""
+    path = scratch_path(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenfiles.write_token_files(read_table(spark, tables, "documents"), path, tokenizer, end_id=2)
+    return tokenfiles.read_documents(spark, path)

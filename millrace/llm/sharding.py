@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from millrace.llm.frames import nullable
+from millrace.llm.frames import carried
 
 BUCKET_BYTES = 64 << 20
 
@@ -46,8 +46,9 @@ def shuffle_into_shards(
     total = docs.agg(F.sum(F.coalesce(size, F.lit(0)) + 64)).first()[0] or 0
     buckets = int(total // (shards * bucket_bytes)) + 1
     content = F.xxhash64(F.lit(seed), *[F.col(c) for c in kept if c in (id_col, text_col, size_col)])
+    away, back = carried(kept)
     placed = docs.select(
-        F.struct(*kept).alias("row"),
+        *away,
         shard_of(F.col(id_col), shards).alias("shard"),
         F.pmod(content, F.lit(buckets)).cast("int").alias("bucket"),
         content.alias("mark"),
@@ -65,8 +66,8 @@ def shuffle_into_shards(
         place = pa.array(np.arange(len(rows), dtype=np.int64))
         return rows.take(pa.array(order)).drop_columns(["mark"]).append_column("place", place)
 
-    schema = nullable(placed.select("row", "shard", "bucket").schema).add("place", "long")
+    schema = placed.drop("mark").schema.add("place", "long")
     shuffled = placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
     return shuffled.join(F.broadcast(starts) if buckets * shards < 100_000 else starts, ["shard", "bucket"]).select(
-        "row.*", "shard", (F.col("start") + F.col("place")).alias("slot")
+        *back, "shard", (F.col("start") + F.col("place")).alias("slot")
     )

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
+import sentencepiece
+from tokenizers import Tokenizer
 
-from millrace.llm import decontaminate, mixing, neardup, quality, queries, sharding
+from millrace.llm import decontaminate, mixing, neardup, quality, queries, sharding, tokencount, tokenfiles
 from millrace.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -162,3 +167,32 @@ def test_empty_tables(spark, odd):
     assert mixing.mix_sources(empty.selectExpr("*", "1L size")).isEmpty()
     found = decontaminate.find_contamination(odd, items)
     assert found.count() == len(ODD) and found.filter("contaminated").isEmpty()
+
+
+def test_token_counts_equal_the_tokenizer(spark, texts, odd):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    for row in queries.document_token_counts(spark, data_dir("sf0.001")).collect():
+        assert row.n_tokens == len(model.encode(texts[row.doc_id] or ""))
+    spaced = [" a", "a ", "a  b", "  ", " ", "a▁ b", "a\n b <s> </s>", "\U0001f600 x", None, ""]
+    rows = spark.createDataFrame([(t,) for t in spaced], "text string")
+    for row in tokencount.count_tokens(rows, path).collect() + tokencount.count_tokens(odd, path).collect():
+        assert row.n_tokens == len(model.encode(row.text or ""))
+
+
+def test_token_files_round_trip(spark, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = {r.doc_id: r for r in queries.document_token_files(spark, data_dir("sf0.001")).collect()}
+    start = 0
+    for key in sorted(texts):
+        ids = np.array([*tokenizer.encode(texts[key] or "", add_special_tokens=False).ids, 2], "<u4")
+        row = found[key]
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
+def test_any_token_is_read_by_position():
+    rng = np.random.default_rng(3)
+    ids = (rng.integers(0, 2**32, 5000) >> rng.integers(0, 32, 5000)).astype(np.uint32)
+    places = rng.permutation(5000)
+    assert (tokenfiles.read_at(*tokenfiles.pack(ids), places) == ids[places]).all()
