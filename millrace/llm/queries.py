@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm import decontaminate, mixing, neardup, quality, sharding, tokencount, tokenfiles
+from millrace.llm import decontaminate, mixing, neardup, perplexity, quality, sharding, tokencount, tokenfiles, webtext
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -90,3 +90,14 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenfiles.write_token_files(read_table(spark, tables, "documents"), path, tokenizer, end_id=2)
     return tokenfiles.read_documents(spark, path)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = webtext.extract_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def documents_by_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether the rules keep it."""
+    return perplexity.judge(read_table(spark, tables, "documents").select("doc_id", "lang", "text")).drop("lang", "text")

@@ -13,7 +13,19 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from millrace.llm import decontaminate, mixing, neardup, quality, queries, sharding, tokencount, tokenfiles
+from millrace.llm import (
+    decontaminate,
+    mixing,
+    neardup,
+    perplexity,
+    quality,
+    queries,
+    sharding,
+    tokencount,
+    tokenfiles,
+    webtext,
+)
+from millrace.llm.words import Texts
 from millrace.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -196,3 +208,52 @@ def test_any_token_is_read_by_position():
     ids = (rng.integers(0, 2**32, 5000) >> rng.integers(0, 32, 5000)).astype(np.uint32)
     places = rng.permutation(5000)
     assert (tokenfiles.read_at(*tokenfiles.pack(ids), places) == ids[places]).all()
+
+
+def test_rule_counts_equal_brute_force(spark, texts):
+    rows = queries.documents_by_rules(spark, data_dir("sf0.001")).collect()
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        places = defaultdict(list)
+        for i in range(len(words) - 2):
+            places[tuple(words[i : i + 3])].append(i)
+        repeated = {i + k for p in places.values() if len(p) > 1 for i in p for k in range(3)}
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
+        assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+        assert not (row.base_failed and row.kept)
+
+
+def test_character_model_is_a_distribution():
+    rng = np.random.default_rng(1)
+    text = "".join(rng.choice(list("abcde "), 5000))
+    data = np.frombuffer(text.encode(), np.uint8)
+    codes, _ = perplexity.gram_codes(Texts(data, np.array([0, len(data)])))
+    model = perplexity.kneser_ney(*np.unique(codes, return_counts=True))
+    for context in (codes[0] >> 6, 63 << 12 | 5 << 6 | 9):
+        following = (np.uint32(context) << np.uint32(6)) | np.arange(64, dtype=np.uint32)
+        assert np.exp(perplexity.log_probabilities(model, following)).sum() == pytest.approx(1)
+
+
+def test_rules_reject_unusual_text(spark):
+    # Made-up prose of common syllables, and one text of characters that never follow one another so.
+    rng = np.random.default_rng(2)
+    prose = [" ".join("".join(rng.choice(["ta", "ri", "no", "mel"], 3)) for _ in range(200)) for _ in range(40)]
+    noise = " ".join("".join(rng.choice(list("qxzjkvw"), 6)) for _ in range(200))
+    docs = spark.createDataFrame([(t, "aa") for t in [*prose, noise]] + [(None, None), ("", None)], "text string, lang string")
+    kept = {r.text: r.kept for r in perplexity.judge(docs).collect()}
+    assert all(kept[t] for t in prose) and not kept[noise] and not kept[None]
+    assert perplexity.judge(docs.limit(0)).isEmpty()
+
+
+def test_main_text_of_pages(spark):
+    article = "<nav>Menu</nav><article><h1>A &amp;  B</h1><p><b>One<br>two.<p>Three<script>x</script></p><aside>Ad</aside></article><footer>f</footer>"
+    pages = [("http://a.example/1", article), ("http://a.example/2", None), (None, "")]
+    # A site whose template has no telling tags or names.
+    pages += [(f"http://b.example/{i}", f"<div><div>Our <i>shop</i></div><div>Story {i}</div></div>") for i in range(8)]
+    found = {r.url: r.main_text for r in webtext.extract_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert found["http://a.example/1"] == "A & B\nOne two.\nThree"
+    assert found["http://a.example/2"] == found[None] == ""
+    assert [found[f"http://b.example/{i}"] for i in range(8)] == [f"Story {i}" for i in range(8)]
