@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
 def parent(path: Column | str) -> Column:
     """Everything before the last ``/``; ``''`` when there is none."""
     path = _col(path)
-    return F.when(F.instr(path, "/") > 0, F.regexp_extract(path, r"^(.*)/[^/]*$", 1)).otherwise(
+    return F.when(F.instr(path, "/") > 0, F.regexp_extract(path, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(
         F.lit("")
     )
 
@@ -29,7 +29,7 @@ def extension(path: Column | str) -> Column:
     ``''`` when the base name has no dot after its leading dots, so ``.hidden`` has no
     extension and ``a.tar.gz`` has ``.gz``.
     """
-    return F.regexp_extract(base_name(path), r"^\.*[^.].*?(\.[^.]*)$", 1)
+    return F.regexp_extract(base_name(path), r"(?s)^\.*[^.].*?(\.[^.]*)\z", 1)
 
 
 def first_segment(path: Column | str) -> Column:
@@ -40,7 +40,7 @@ def first_segment(path: Column | str) -> Column:
 def after_first_segment(path: Column | str) -> Column:
     """The path below its top-level folder; ``''`` for a top-level name."""
     path = _col(path)
-    return F.when(F.instr(path, "/") > 0, F.regexp_extract(path, r"^[^/]*/(.*)$", 1)).otherwise(
+    return F.when(F.instr(path, "/") > 0, F.regexp_extract(path, r"(?s)^[^/]*/(.*)\z", 1)).otherwise(
         F.lit("")
     )
 

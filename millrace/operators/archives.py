@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import io
+import lzma
+import struct
 import sys
+import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,15 +41,26 @@ MEMBER_SCHEMA = T.StructType(
     ]
 )
 
+#: What reading a damaged or unsupported archive may raise.
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    ValueError,
+    NotImplementedError,
+    RuntimeError,
+)
+
 #: A member larger than this cannot be held in one cell and is refused.
 MAX_MEMBER_BYTES = 1 << 30
 
 
 def member_is_safe(name: str) -> bool:
     """False for an absolute member name or one with a ``..`` segment."""
-    if name.startswith("/") or name.startswith("\\"):
-        return False
-    return ".." not in name.replace("\\", "/").split("/")
+    return not name.startswith("/") and ".." not in name.split("/")
 
 
 def _digest_member(zf, info) -> tuple[int, str]:
@@ -58,8 +73,6 @@ def _digest_member(zf, info) -> tuple[int, str]:
 
 
 def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.DataFrame]:
-    import zipfile
-
     cols = [f.name for f in MEMBER_SCHEMA.fields]
     for batch in batches:
         out = []
@@ -76,7 +89,7 @@ def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.
                         if with_content:
                             # The bytes must fit in one cell.
                             if info.file_size > MAX_MEMBER_BYTES:
-                                raise ValueError(f"zip member over {MAX_MEMBER_BYTES} bytes: {info.filename}")
+                                raise OverflowError(f"zip member over {MAX_MEMBER_BYTES} bytes: {info.filename}")
                             data = zf.read(info)
                             size, sha = len(data), hashlib.sha256(data).hexdigest()
                         else:
@@ -85,7 +98,7 @@ def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.
                             size, sha = _digest_member(zf, info)
                         rows.append((archive, info.filename, is_dir, size, sha, safe, data))
                 out.extend(rows)
-            except (zipfile.BadZipFile, EOFError, OSError, NotImplementedError, RuntimeError):
+            except UNREADABLE:
                 out.append((archive, None, None, None, None, None, None))
         yield pd.DataFrame(out, columns=cols)
 
