@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm import decontaminate, mixing, neardup, perplexity, quality, sharding, tokencount, tokenfiles, webtext
+from millrace.llm import decontaminate, mixing, neardup, perplexity, pitmanyor, quality, sharding, tokencount, tokenfiles, webtext
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 
@@ -101,3 +101,10 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def documents_by_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the rules keep it."""
     return perplexity.judge(read_table(spark, tables, "documents").select("doc_id", "lang", "text")).drop("lang", "text")
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log probability under a model learnt from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = pitmanyor.score_texts(read_table(spark, tables, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import (
@@ -18,6 +20,7 @@ from millrace.llm import (
     mixing,
     neardup,
     perplexity,
+    pitmanyor,
     quality,
     queries,
     sharding,
@@ -257,3 +260,26 @@ def test_main_text_of_pages(spark):
     assert found["http://a.example/1"] == "A & B\nOne two.\nThree"
     assert found["http://a.example/2"] == found[None] == ""
     assert [found[f"http://b.example/{i}"] for i in range(8)] == [f"Story {i}" for i in range(8)]
+
+
+def test_likelihood_counts_equal_brute_force(spark, texts):
+    tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for k, t in texts.items()}
+    counts = Counter(w for k, t in tokens.items() if zlib.crc32(str(k).encode()) % 10 for w in t)
+    total = sum(counts.values())
+    rows = queries.document_likelihood(spark, data_dir("sf0.001")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        mine = tokens[row.doc_id]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in mine)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(mine), sum(w in counts for w in mine), total)
+        assert row.base_score == pytest.approx(base)
+    held_out = [r for r in rows if r.held_out]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_likelihood_is_a_distribution(spark):
+    # Made-up texts of one word each: those words, the end and one unknown word are all there is.
+    docs = spark.createDataFrame([(i, w) for i, w in enumerate(["a", "b", "b", "c", "", "zz"])], "doc_id int, text string")
+    scores = {r.doc_id: r.score for r in pitmanyor.score_texts(docs, F.col("doc_id") < 4).collect()}
+    assert len(scores) == 6 and scores[1] == scores[2] > scores[5]
+    assert pitmanyor.score_texts(docs.limit(0), F.lit(True)).isEmpty()
