@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from millrace.llm.frames import carried
 from millrace.session import scratch_path
 
-LEAF_ROWS = 50_000
+#: A leaf is held in one task's memory, carried texts included.
+LEAF_ROWS = 2_000
 FAN_IN = 1_000
 MAX_COPIES = 3
 
@@ -87,16 +88,20 @@ def mix_sources(
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
     away, back = carried(kept)
-    keys = docs.select(*away, F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"))
+    # Numbered before any shuffle, so that repeated rows part and reruns agree.
+    keys = docs.select(
+        *away, F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"),
+        F.monotonically_increasing_id().alias("number"),
+    )
     targets = source_targets(keys.select("source", "size"), "source", "size", weights)
     mark = F.xxhash64(F.lit(seed), "id", "size")
     joined = keys.join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
     ).drop("of")
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(MAX_COPIES)))).otherwise(1.0)
-    leaf = F.pmod(F.xxhash64(mark, F.monotonically_increasing_id()), F.floor(F.col("source_rows") / LEAF_ROWS) + 1)
+    leaf = F.pmod(F.xxhash64(mark, "number"), F.floor(F.col("source_rows") / LEAF_ROWS) + 1)
     open_rows = joined.select(
-        *[c for c in keys.columns if c != "id"], "source_size", "target",
+        *[c for c in keys.columns if c not in ("id", "number")], "source_size", "target",
         F.floor(rate).cast("long").alias("whole"), (rate - F.floor(rate)).alias("part"),
         leaf.alias("node"), mark.alias("mark"), F.lit(False).alias("open"),
     )
