@@ -193,13 +193,13 @@ def near_duplicates(
     while True:
         here = f"{folder}/draw-{draw}"
         placed = members.join(labels, "node")
-        order = F.xxhash64("node", "band", F.lit(draw))
+        order, member = F.xxhash64("node", "band", F.lit(draw)), F.struct("node", "component")
         pivots = placed.groupBy("band").agg(
-            F.min_by("node", order).alias("p"), F.max_by("node", order).alias("q"),
+            F.min_by(member, order).alias("p"), F.max_by(member, order).alias("q"),
             F.min("component").alias("low"), F.max("component").alias("high"),
-        ).filter("low <> high").select("band", F.explode(F.array("p", "q")).alias("a"))
-        pairs = members.join(pivots, "band").filter("a <> node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        pairs = pairs.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b").filter("of_a <> of_b").select("a", "b")
+        ).filter("low <> high").select("band", F.explode(F.array("p", "q")).alias("pivot"))
+        apart = placed.join(pivots, "band").filter("component <> pivot.component")
+        pairs = apart.select(F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")).distinct()
         pairs = pairs.join(about.toDF("a", "regs_a", "n_a"), "a").join(about.toDF("b", "regs_b", "n_b"), "b")
         pairs = pairs.mapInArrow(hopeful, pairs.select("a", "b").schema)
         _linked(pairs, sets, percent).write.parquet(f"{here}/links")
