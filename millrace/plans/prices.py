@@ -100,7 +100,9 @@ def merge_price_files(
                 raise ValueError(f"containers with no selected price file: {lacking}")
         merged, rejected = PF.merge_price_rows(candidates, read_table(spark, tables, "companies"))
         rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-        write_csv(merged, f"{out}/merged", partition_by=["container"])
+        # Containers that are gone leave a full merge; those not named stay as they are.
+        replace = "static" if containers is None else "dynamic"
+        write_csv(merged, f"{out}/merged", partition_by=["container"], replace=replace)
     finally:
         candidates.unpersist()
     back = scan_csv(spark, f"{out}/merged", schema=MERGED_SCHEMA)
@@ -379,8 +381,9 @@ WITH landings AS (
                        ORDER BY loaded_at DESC, file_path DESC, line_no DESC) AS last_rank
   FROM landings
 )
-SELECT company_name, "Date", count(*) AS n_landings, count(DISTINCT "Close") AS n_closes,
+SELECT company_name, "Date", count(DISTINCT row(loaded_at, file_path)) AS n_landings,
+       count(DISTINCT "Close") AS n_closes,
        max(CASE WHEN first_rank = 1 THEN "Close" END) AS first_close,
        max(CASE WHEN last_rank = 1 THEN "Close" END) AS current_close
-FROM ranked GROUP BY company_name, "Date" HAVING count(DISTINCT "Close") > 1
+FROM ranked GROUP BY company_name, "Date" HAVING count(DISTINCT "Close") + max(CASE WHEN "Close" IS NULL THEN 1 ELSE 0 END) > 1
 """

@@ -144,7 +144,9 @@ def stream_ingest_folder(
             items = IG.plan_items(batch)
             taken = None
             if path_exists(spark, manifest_root):
-                earlier = spark.read.parquet(manifest_root).filter(F.col("batch_id") != batch_id)
+                # A first batch that broke off may have left a folder without any file.
+                schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+                earlier = spark.read.schema(schema).parquet(manifest_root).filter(F.col("batch_id") != batch_id)
                 taken = earlier.filter(F.col("target_path").isNotNull()).select("target_path")
             IG.land_items(
                 spark,
