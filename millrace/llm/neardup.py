@@ -21,6 +21,10 @@ REGISTERS = 100
 BAND = 5
 BASE = 1.001
 RATE = 20.0
+#: Counters for how common shingles are; more of them only save comparisons.
+SLOTS = 1 << 20
+#: Rows of a shingle's group that one task compares with the rest of it.
+PART_ROWS = 1000
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -146,6 +150,85 @@ def _merge(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels")
 
 
+def _in_open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """node and component of all members of bands that still span several components."""
+    placed = members.join(labels, "node")
+    spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(spans.filter("low <> high").select("band"), "band").select("node", "component").distinct()
+
+
+def _holders(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, at most; shingles share SLOTS counters."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for s in batch.column("shingles"):
+                np.add.at(total, _slot(np.frombuffer(s.as_buffer(), np.uint64)), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "held"])
+
+    held = sets.select("shingles").mapInArrow(count, "slot long, held long").groupBy("slot").agg(F.sum("held").alias("held")).toArrow()
+    out = np.zeros(SLOTS, np.int64)
+    out[held.column("slot").to_numpy()] = held.column("held").to_numpy()
+    return out
+
+
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _close_pairs(left: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """All pairs from different components that can share `percent` of their union.
+
+    Shingles are ordered from rare to common. The first one that two sets share has all others
+    they share behind it in both, so it stands near the front of either set, and only the
+    fronts are joined. left: node, component.
+    """
+    sets = sets.join(left, "node")
+    held = _holders(sets)
+
+    def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                found, behind, owner, sizes = [], [], [], []
+                for i, s in enumerate(rows.column("shingles")):
+                    s = np.frombuffer(s.as_buffer(), np.uint64)
+                    often, n = held[_slot(s)], len(s)
+                    front = np.lexsort((s, often))[: n + percent * n // -100 + 1]
+                    place = np.flatnonzero(often[front] > 1)
+                    found.append(s[front[place]].view(np.int64))
+                    behind.append(n - place)
+                    owner.append(np.full(len(place), i))
+                    sizes.append(np.full(len(place), n))
+                found, behind, owner, sizes = (np.concatenate(x).astype(np.int64) for x in (found, behind, owner, sizes))
+                whose = rows.select(["node", "component"]).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([*whose.columns, *map(pa.array, (found, behind, sizes))], ["node", "component", "shingle", "behind", "n"])
+
+    schema = left.schema.add("shingle", "long").add("behind", "long").add("n", "long")
+    sets.select("node", "component", "shingles").mapInArrow(fronts, schema).write.parquet(f"{folder}/fronts")
+    front = left.sparkSession.read.parquet(f"{folder}/fronts")
+    # A group's largest component isn't compared with itself, and large groups are dealt out in parts.
+    groups = front.groupBy("shingle", "component").agg(F.count("*").alias("size")).groupBy("shingle").agg(
+        F.max_by("component", "size").alias("main"), F.count("*").alias("components"),
+        F.ceil(F.sum("size") / PART_ROWS).cast("int").alias("parts"),
+    ).filter("components > 1").drop("components")
+    rows = front.join(groups, "shingle").withColumn("in_main", F.col("component") == F.col("main"))
+    one, every = F.array(F.pmod(F.xxhash64("node"), "parts").cast("int")), F.sequence(F.lit(0), F.col("parts") - 1)
+    small = rows.filter(F.col("behind") * (100 + percent) >= 2 * percent * F.col("n")).select(
+        "shingle", F.col("in_main").alias("from_main"), F.explode(F.when(F.col("in_main"), one).otherwise(every)).alias("part"),
+        F.struct("node", "component", "behind", "n").alias("x"),
+    )
+    large = rows.withColumn("from_main", F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).select(
+        "shingle", "from_main", F.explode(F.when(F.col("from_main"), every).otherwise(one)).alias("part"),
+        F.struct("node", "component", "behind", "n").alias("y"),
+    )
+    enough = F.least("x.behind", "y.behind") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
+    met = small.join(large, ["shingle", "from_main", "part"]).filter("x.n <= y.n and x.component <> y.component").filter(enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -158,8 +241,9 @@ def near_duplicates(
     id belongs to its equals' component, or to none (and is kept).
 
     Equal sets are joined first. Then each band's group is compared with two of its members
-    drawn at random, which keeps the number of pairs linear; groups that still span several
-    components draw again until a draw finds no new link.
+    drawn at random, which joins large groups with few pairs; groups that still span several
+    components draw again until a draw finds no new link. Whatever then shares a band across
+    components is compared in full.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "neardup")
@@ -208,6 +292,11 @@ def near_duplicates(
             break
         labels = _merge(labels, links, here)
         draw += 1
+    _in_open_groups(members, labels).write.parquet(f"{folder}/open")
+    left = spark.read.parquet(f"{folder}/open")
+    if not left.isEmpty():
+        _linked(_close_pairs(left, sets, percent, f"{folder}/last"), sets, percent).write.parquet(f"{folder}/last/links")
+        labels = _merge(labels, spark.read.parquet(f"{folder}/last/links"), f"{folder}/last")
     known = classes.select("content", "node").join(labels, "node").select("content", "component")
     found = sketches.join(known, "content", "left")
     component = F.when(F.col("content").isNull(), F.col("id")).otherwise(F.coalesce("component", "id"))

@@ -108,6 +108,19 @@ def test_near_duplicates_equal_brute_force(spark, texts):
         assert row.kept == (root(row.doc_id) == row.doc_id)
 
 
+def test_near_duplicates_are_found_among_many_alike(spark):
+    # Made up for this test: 400 texts share a passage that makes any two 84% alike; 40 pairs share
+    # three more words, which makes them 87% alike.
+    passage = " ".join(f"p{i}" for i in range(170))
+    rows = []
+    for i in range(400):
+        pair = i % 200 if i % 200 < 40 else i
+        own = [f"s{pair}x{j}" for j in range(3)] + [f"t{i}x{j}" for j in range(13)]
+        rows.append((i, " ".join([passage, *own])))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 200 if i % 200 < 40 else i for i, _ in rows}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = [(r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(odd).collect()]
     assert len(found) == len(ODD)
