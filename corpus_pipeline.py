@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on everything the stage before it kept;
 sf_dir is the folder of the stored tables. run() writes every stage's rows to the shared
 checkpoint folder and reads them again, so a lost executor never repeats earlier stages.
+
+The first stage numbers the rows it keeps, and the stages that drop rows go by that number:
+ids may be missing, repeated or shared by different texts.
 """
 
 from __future__ import annotations
@@ -16,24 +19,27 @@ from millrace.sources.tables import read_table
 
 #: A document is rejected if it is less likely than this to be good.
 MIN_QUALITY = 0.5
+#: Holds each row's number until the last rows are dropped.
+ROW = "_row_number"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the others."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model, score_col="_quality").filter(F.col("_quality") >= MIN_QUALITY).drop("_quality")
+    good = quality.score_quality(docs, model, score_col="_quality").filter(F.col("_quality") >= MIN_QUALITY)
+    return good.drop("_quality").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = neardup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates."""
+    dropped = neardup.near_duplicates(docs, id_col=ROW).filter(~F.col("kept")).select(ROW)
+    return docs.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    return docs.join(found.filter("contaminated").select(ROW), ROW, "left_anti").select(docs.columns).drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from millrace.llm import (
     decontaminate,
     mixing,
@@ -296,3 +297,15 @@ def test_likelihood_is_a_distribution(spark):
     scores = {r.doc_id: r.score for r in pitmanyor.score_texts(docs, F.col("doc_id") < 4).collect()}
     assert len(scores) == 6 and scores[1] == scores[2] > scores[5]
     assert pitmanyor.score_texts(docs.limit(0), F.lit(True)).isEmpty()
+
+
+def test_pipeline_drops_rows_whatever_their_ids(spark):
+    folder = data_dir("sf0.001")
+    passage = max((r.text for r in read_table(spark, folder, "benchmark").collect()), key=len)
+    # Made up for this test: missing ids, a repeated row, and an id shared by two different texts.
+    rows = [(None, WORDS), (None, WORDS), (1, WORDS), (1, WORDS), (2, passage), (2, "a clean text of its own"), (None, passage + " end")]
+    docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], f"doc_id long, text string, {corpus_pipeline.ROW} long")
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert Counter(r.text == WORDS for r in docs.collect())[True] == 1
+    left = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert sorted(r.text for r in left.collect()) == ["a clean text of its own", WORDS]
