@@ -42,15 +42,16 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's shard of 16 and its random place there, and its shard of 17."""
-    docs = read_table(spark, tables, "documents").select(
+    """Store whole documents in 16 shards and describe each as read back from them.
+
+    Gives its shard of 16, its random place there, and its shard of 17.
+    """
+    stored = sharding.store_shards(read_table(spark, tables, "documents"), scratch_path(spark, "shards"), 16)
+    return stored.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    placed = sharding.shuffle_into_shards(docs, 16, size_col="size")
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"),
     )
 

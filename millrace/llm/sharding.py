@@ -25,6 +25,43 @@ def shard_of(key, shards: int):
     return F.array_max(F.array(*bids))["shard"]
 
 
+def _shuffled_buckets(
+    docs: DataFrame, shards: int, id_col: str, size_col: str | None, text_col: str, seed: int, bucket_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with shard, bucket and their random place in it, and the slot each bucket starts at."""
+    kept = _kept(docs)
+    size = F.col(size_col) if size_col else F.octet_length(F.col(text_col))
+    total = docs.agg(F.sum(F.coalesce(size, F.lit(0)) + 64)).first()[0] or 0
+    buckets = int(total // (shards * bucket_bytes)) + 1
+    content = F.xxhash64(F.lit(seed), *[F.col(c) for c in kept if c in (id_col, text_col, size_col)])
+    placed = docs.select(
+        *carried(kept)[0],
+        shard_of(F.col(id_col), shards).alias("shard"),
+        F.pmod(content, F.lit(buckets)).cast("int").alias("bucket"),
+        content.alias("mark"),
+    )
+
+    def shuffle(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("mark")
+        order = np.random.default_rng([seed, key[0].as_py(), key[1].as_py()]).permutation(len(rows))
+        place = pa.array(np.arange(len(rows), dtype=np.int64))
+        return rows.take(pa.array(order)).drop_columns(["mark"]).append_column("place", place)
+
+    schema = placed.drop("mark").schema.add("place", "long")
+    starts = _starts(placed)
+    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema), F.broadcast(starts) if buckets * shards < 100_000 else starts
+
+
+def _kept(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("shard", "slot")]
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+    return sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+
+
 def shuffle_into_shards(
     docs: DataFrame,
     shards: int,
@@ -41,33 +78,31 @@ def shuffle_into_shards(
     `size_col` names a column of row sizes in bytes; without it, the text is measured. The
     same rows and seed give the same result.
     """
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    size = F.col(size_col) if size_col else F.octet_length(F.col(text_col))
-    total = docs.agg(F.sum(F.coalesce(size, F.lit(0)) + 64)).first()[0] or 0
-    buckets = int(total // (shards * bucket_bytes)) + 1
-    content = F.xxhash64(F.lit(seed), *[F.col(c) for c in kept if c in (id_col, text_col, size_col)])
-    away, back = carried(kept)
-    placed = docs.select(
-        *away,
-        shard_of(F.col(id_col), shards).alias("shard"),
-        F.pmod(content, F.lit(buckets)).cast("int").alias("bucket"),
-        content.alias("mark"),
-    )
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        placed.groupBy("shard", "bucket")
-        .agg(F.count("*").alias("n"))
-        .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    shuffled, starts = _shuffled_buckets(docs, shards, id_col, size_col, text_col, seed, bucket_bytes)
+    return shuffled.join(starts, ["shard", "bucket"]).select(
+        *carried(_kept(docs))[1], "shard", (F.col("start") + F.col("place")).alias("slot")
     )
 
-    def shuffle(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("mark")
-        order = np.random.default_rng([seed, key[0].as_py(), key[1].as_py()]).permutation(len(rows))
-        place = pa.array(np.arange(len(rows), dtype=np.int64))
-        return rows.take(pa.array(order)).drop_columns(["mark"]).append_column("place", place)
 
-    schema = placed.drop("mark").schema.add("place", "long")
-    shuffled = placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
-    return shuffled.join(F.broadcast(starts) if buckets * shards < 100_000 else starts, ["shard", "bucket"]).select(
-        *back, "shard", (F.col("start") + F.col("place")).alias("slot")
+def store_shards(
+    docs: DataFrame,
+    path: str,
+    shards: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    seed: int = 17,
+    bucket_bytes: int = BUCKET_BYTES,
+) -> DataFrame:
+    """Write whole documents to `path`, a file per bucket in slot order, and read them back.
+
+    `path` is a new folder that all executors share. Returns the stored rows with shard and
+    slot as shuffle_into_shards gives them; the slot follows from a row's position in its file.
+    """
+    shuffled, _ = _shuffled_buckets(docs, shards, id_col, None, text_col, seed, bucket_bytes)
+    ordered = shuffled.sortWithinPartitions("shard", "bucket", "place").drop("place")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("shard", "bucket").parquet(path)
+    stored = docs.sparkSession.read.schema(ordered.schema).parquet(path)
+    placed = stored.withColumn("place", F.col("_metadata.row_index"))
+    return placed.join(_starts(stored), ["shard", "bucket"]).select(
+        *carried(_kept(docs))[1], "shard", (F.col("start") + F.col("place")).alias("slot")
     )

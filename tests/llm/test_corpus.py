@@ -143,6 +143,14 @@ def test_shards_are_whole_and_stable(spark, odd):
     assert all(sorted(s) == list(range(len(s))) for s in by_shard.values())
 
 
+def test_whole_documents_are_stored_in_slot_order(spark, odd, scratch_dir):
+    stored = sharding.store_shards(odd, f"{scratch_dir}/shards", 3, bucket_bytes=1000)
+    kept = ["doc_id", "text", "source", "score", "id"]
+    assert Counter(stored.select(kept).collect()) == Counter(odd.select(kept).collect())
+    expected = sharding.shuffle_into_shards(odd, 3, bucket_bytes=1000)
+    assert Counter(stored.collect()) == Counter(expected.collect())
+
+
 def test_mix_meets_targets(spark):
     rows = queries.mixed_documents(spark, data_dir("sf0.01")).collect()
     per_source = defaultdict(lambda: [0, 0, 0.0, 0])
