@@ -2,12 +2,12 @@
 
 Each page's element subtrees are hashed. Spark counts a hash once per page and host; subtrees
 found on many pages of a host are its template and are deleted. Elements made for navigation,
-notices, adverts or comments go by their tag or class.
+notices, adverts or comments go by their tag or class, unless
+they hold the article.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -30,18 +30,21 @@ INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd l
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tr td th figure figcaption".split())
 #: Elements that a following element of the same kind ends.
 SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|sidebar|menu|navbar|nav|"
-    r"breadcrumbs?|comments?|disqus|share|sharing|social|related|newsletter|subscribe|signup|login|footer|masthead|navigation|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Class names, ids and roles of elements beside the article.
+UNWANTED = set(
+    "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal sidebar menu navbar nav "
+    "breadcrumb breadcrumbs comment comments disqus share sharing social related newsletter subscribe signup login footer masthead "
+    "navigation complementary contentinfo search".split()
 )
 
 
 class _Element:
-    __slots__ = ("tag", "digest", "number", "silent", "article")
+    __slots__ = ("tag", "digest", "number", "silent", "article", "beside")
 
-    def __init__(self, tag: str, number: int, silent: bool, article: bool):
+    def __init__(self, tag: str, number: int, silent: bool, article: bool, beside: frozenset[int]):
         self.tag, self.number, self.silent, self.article = tag, number, silent, article
+        #: Numbers of the elements around it, itself included, with an unwanted name.
+        self.beside = beside
         self.digest = blake2b(tag.encode(), digest_size=8)
 
 
@@ -50,9 +53,11 @@ class PageBlocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", 0, False, False)]
+        self.open = [_Element("", 0, False, False, frozenset())]
         self.marks: list[int | None] = [None]
-        self.blocks: list[tuple[str, list[int], bool]] = []
+        self.blocks: list[tuple[str, list[int], bool, frozenset[int]]] = []
+        #: By tag, the unwanted names around each article, main element or main heading.
+        self.around: dict[str, list[frozenset[int]]] = {"article": [], "h1": []}
         self.words: list[str] = []
 
     def _end_block(self) -> None:
@@ -60,7 +65,7 @@ class PageBlocks(HTMLParser):
         self.words = []
         if text:
             holders = [e.number for e in self.open[1:] if e.tag not in INLINE]
-            self.blocks.append((text, holders, self.open[-1].article))
+            self.blocks.append((text, holders, self.open[-1].article, self.open[-1].beside))
 
     def _pop(self) -> None:
         element = self.open.pop()
@@ -86,12 +91,16 @@ class PageBlocks(HTMLParser):
                 elif self.open[depth].tag not in INLINE:
                     break
         above = self.open[-1]
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         article = above.article or tag in ("article", "main")
         silent = above.silent or tag in SILENT or hidden or tag == "header" and not article
-        silent = silent or tag not in ("html", "body", "main") and bool(UNWANTED.search(names))
-        self.open.append(_Element(tag, len(self.marks), silent, article))
+        unwanted = tag not in ("html", "body", "main", "article") and not UNWANTED.isdisjoint(names)
+        silent = silent or unwanted and tag in INLINE
+        beside = above.beside | {len(self.marks)} if unwanted else above.beside
+        if tag in ("article", "main", "h1") and not silent:
+            self.around["h1" if tag == "h1" else "article"].append(beside)
+        self.open.append(_Element(tag, len(self.marks), silent, article, beside))
         self.marks.append(None)
 
     def handle_startendtag(self, tag, attrs):
@@ -117,10 +126,14 @@ class PageBlocks(HTMLParser):
         self._end_block()
         while len(self.open) > 1:
             self._pop()
-        articles = any(article for *_, article in self.blocks)
+        # An unwanted name counts for nothing on an element that holds the page's only article.
+        found = self.around["article"] or self.around["h1"]
+        needed = frozenset() if frozenset() in found else frozenset().union(*found)
+        blocks = [(text, holders, article) for text, holders, article, beside in self.blocks if beside <= needed]
+        articles = any(article for *_, article in blocks)
         return [
             {"text": text, "marks": [self.marks[i] for i in holders if self.marks[i] is not None]}
-            for text, holders, article in self.blocks
+            for text, holders, article in blocks
             if article or not articles
         ]
 

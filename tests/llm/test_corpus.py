@@ -284,6 +284,17 @@ def test_main_text_of_pages(spark):
     assert [found[f"http://b.example/{i}"] for i in range(8)] == [f"Story {i}" for i in range(8)]
 
 
+def test_names_never_silence_the_article():
+    def text(html):
+        return [block["text"] for block in webtext.page_blocks(html)]
+
+    story = "<h1>Title</h1><p>Story</p><div class='ad'>Buy</div>"
+    for name in ("content no-sidebar", "has-sidebar", "search-page", "search"):
+        assert text(f"<div class='{name}'><article>{story}</article></div>") == ["Title", "Story"]
+        assert text(f"<div class='{name}'>{story}</div>") == ["Title", "Story"]
+    assert text(f"<article>{story}</article><div class='related'><article>Other</article></div>") == ["Title", "Story"]
+
+
 def test_likelihood_counts_equal_brute_force(spark, texts):
     tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for k, t in texts.items()}
     counts = Counter(w for k, t in tokens.items() if zlib.crc32(str(k).encode()) % 10 for w in t)
