@@ -1,9 +1,9 @@
 """Extract the main text of web pages, without what a site repeats on its pages.
 
-Each page's element subtrees are hashed. Spark counts a hash once per page and host; subtrees
-found on many pages of a host are its template and are deleted. Elements made for navigation,
-notices, adverts or comments go by their tag or class, unless
-they hold the article.
+Each page's element subtrees are hashed. Spark counts the different pages of a host that a
+subtree stands on; subtrees found on several are its template and are deleted. Copies of a
+page count once. Elements made for navigation, notices, adverts or comments go by their tag or
+class, unless they hold the article.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from millrace.session import scratch_path
 
-#: A subtree on at least this many pages of a host, and this share of them, is template.
+#: A subtree on at least this many different pages of a host, or on all of them, is template.
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 
 # HTML elements without content, elements whose text is never shown as prose, and elements
 # that run on within a line of text.
@@ -146,6 +145,17 @@ def page_blocks(html: str | None) -> list[dict]:
     return parser.result()
 
 
+def _surroundings(blocks: list[dict]) -> list[dict]:
+    """Each subtree of a page with a hash of the text around it; mark NULL stands for no subtree."""
+    total, inside = 0, {None: 0}
+    for block in blocks:
+        value = int.from_bytes(blake2b(block["text"].encode("utf-8", "replace"), digest_size=8).digest(), "little")
+        total += value
+        for mark in set(block["marks"]):
+            inside[mark] = inside.get(mark, 0) + value
+    return [{"mark": mark, "around": (total - value) % 2**64 - 2**63} for mark, value in inside.items()]
+
+
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "main_text") -> DataFrame:
     """`pages` without the html column and with the main text, one line per block.
 
@@ -158,22 +168,28 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
     block = "array<struct<text:string,marks:array<bigint>>>"
     kind = pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))
+    subtree = "array<struct<mark:bigint,around:bigint>>"
+    subtree_kind = pa.list_(pa.struct([("mark", pa.int64()), ("around", pa.int64())]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = pa.array([page_blocks(h.as_py()) for h in batch.column(html_col)], kind)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), blocks], [*kept, "page_blocks"])
+            blocks = [page_blocks(h.as_py()) for h in batch.column(html_col)]
+            subtrees = pa.array([_surroundings(b) for b in blocks], subtree_kind)
+            columns = [*(batch.column(c) for c in kept), pa.array(blocks, kind), subtrees]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "page_blocks", "page_subtrees"])
 
-    parsed = pages.select(*kept, html_col).mapInArrow(work, pages.select(*kept).schema.add("page_blocks", _type(block)))
+    parsed = pages.select(*kept, html_col).mapInArrow(work, pages.select(*kept).schema.add("page_blocks", _type(block)).add("page_subtrees", _type(subtree)))
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     parsed.withColumns({"page_host": host, "page_row": F.monotonically_increasing_id()}).write.parquet(path)
     parsed = spark.read.parquet(path)
-    marks = parsed.select("page_host", "page_row", F.explode(F.array_distinct(F.flatten("page_blocks.marks"))).alias("mark"))
-    hosts = parsed.groupBy("page_host").agg(F.count("*").alias("pages"))
-    template = (
-        marks.groupBy("page_host", "mark").agg(F.count("*").alias("found")).filter(F.col("found") >= MIN_PAGES)
-        .join(hosts, "page_host").filter(F.col("found") >= MIN_SHARE * F.col("pages")).select("page_host", "mark")
-    )
+    # Stored versions of one address, and one text under several addresses, are one page.
+    address = F.when(F.col(url_col).isNull(), F.col("page_row")).otherwise(F.xxhash64(url_col))
+    subtrees = parsed.select("page_host", "page_row", address.alias("address"), F.inline("page_subtrees"))
+    pages = F.least(F.count_distinct("address"), F.count_distinct("around"))
+    found = subtrees.groupBy("page_host", "mark").agg(pages.alias("found"))
+    hosts = found.filter("mark is null").select("page_host", F.greatest(F.lit(2), F.least(F.lit(MIN_PAGES), "found")).alias("enough"))
+    template = found.filter("mark is not null").join(hosts, "page_host").filter("found >= enough").select("page_host", "mark")
+    marks = subtrees.filter("mark is not null").select("page_host", "page_row", "mark")
     gone = marks.join(template, ["page_host", "mark"]).groupBy("page_row").agg(F.collect_list("mark").alias("gone"))
     left = F.filter("page_blocks", lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b["marks"], F.col("gone")))
     return parsed.join(gone, "page_row", "left").select(*kept, F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias(text_col))

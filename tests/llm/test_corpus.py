@@ -295,6 +295,20 @@ def test_names_never_silence_the_article():
     assert text(f"<article>{story}</article><div class='related'><article>Other</article></div>") == ["Title", "Story"]
 
 
+def test_templates_are_told_by_different_pages(spark):
+    menu = "<div>Home <i>shop</i></div>"
+    pages = [(f"http://copies.example/{i}", f"<div>{menu}<div>Same story</div></div>") for i in range(6)]
+    pages += [("http://versions.example/", f"<div><div>Same story</div><div>Seen {i}</div></div>") for i in range(6)]
+    pages += [(f"http://small.example/{i}", f"<div>{menu}<div>Story {i}</div></div>") for i in range(3)]
+    pages += [(f"http://large.example/{i}", f"<div>{menu if i < 6 else ''}<div>Story {i}</div></div>") for i in range(90)]
+    found = webtext.extract_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    for row in found:
+        if "copies" in row.url or "versions" in row.url:
+            assert "Same story" in row.main_text
+        else:
+            assert row.main_text == f"Story {row.url.rsplit('/', 1)[1]}"
+
+
 def test_likelihood_counts_equal_brute_force(spark, texts):
     tokens = {k: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for k, t in texts.items()}
     counts = Counter(w for k, t in tokens.items() if zlib.crc32(str(k).encode()) % 10 for w in t)
