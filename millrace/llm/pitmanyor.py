@@ -1,10 +1,10 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-A word's context is the class of the word before it. Each context is a restaurant whose
-tables are customers of one shared parent, so contexts lend each other strength. Counts are
-gathered by Spark, one row per distinct word. A Gibbs sweep seats all customers of a word
-anew, given the tables of all other words, which enter through each restaurant's totals; so
-words are sampled side by side. Predictive probabilities are averaged over several sweeps.
+Every pair of preceding words is a restaurant. Its tables are customers of the restaurant of
+the nearer word alone, whose tables are customers of one root, so rare contexts borrow from
+shorter ones. All restaurants are Spark rows of a context, a word, its customers and tables.
+A Gibbs sweep seats the customers of every row anew, given the tables before the sweep, so
+rows are sampled side by side. Predictive probabilities are averaged over several sweeps.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from millrace.llm.words import SPACED, fingerprints, in_slices, split_words
 from millrace.session import scratch_path
 
-#: Classes of preceding words; one more stands for the beginning of a text.
-CLASSES = 16
 DISCOUNT = 0.6
 STRENGTH = 5.0
 BURN_IN = 2
 SAMPLES = 3
 #: The mark of the token that ends every text.
 END = np.uint64(1)
-_WIDTH = CLASSES + 1
+#: What stands before the first word.
+START = np.uint64(2)
+#: The word before last, the last word and the word itself.
+_GRAM = ["earlier", "before", "word"]
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -47,7 +48,7 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
 
 
 def _tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per text and distinct (word, class of the word before): how often it occurs."""
+    """One row per word, and per end of a text, with the two words before it."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,59 +57,47 @@ def _tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             marks = fingerprints(texts.data, words.starts, words.ends, lower=True)
             marks = np.insert(marks, words.first[1:], END)
             first = words.first + np.arange(len(words.first))
-            context = np.append(CLASSES, marks[:-1] % np.uint64(CLASSES)).astype(np.int64)
-            context[first[:-1]] = CLASSES
-            owner = np.repeat(np.arange(len(rows)), np.diff(first))
-            place = owner * _WIDTH + context
-            order = np.lexsort((marks, place))
-            marks, place = marks[order], place[order]
-            at = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (place[1:] != place[:-1])))
-            owner = pa.array(place[at] // _WIDTH)
+            before = np.append(START, marks[:-1])
+            before[first[:-1]] = START
+            earlier = np.append(START, before[:-1])
+            earlier[first[:-1]] = START
+            owner = pa.array(np.repeat(np.arange(len(rows)), np.diff(first)))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id").take(owner), rows.column("row").take(owner), pa.array(marks[at].view(np.int64)),
-                 pa.array((place[at] % _WIDTH).astype(np.int32)), pa.array(np.diff(np.append(at, len(marks))))],
-                ["id", "row", "word", "context", "n"],
+                [rows.column("id").take(owner), rows.column("row").take(owner),
+                 *(pa.array(m.view(np.int64)) for m in (earlier, before, marks))],
+                ["id", "row", *_GRAM],
             )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    return rows.mapInArrow(work, f"id {kind}, row long, word long, context int, n long")
+    return rows.mapInArrow(work, f"id {kind}, row long, earlier long, before long, word long")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, _WIDTH)
-
-
-def _totals(words: DataFrame) -> np.ndarray:
-    """Per restaurant: customers and tables; the parent comes last."""
-    sums = [F.sum(F.col(c)[i]) for c in ("customers", "tables") for i in range(_WIDTH)]
-    row = [x or 0 for x in words.agg(*sums, F.sum("parent_tables")).first()]
-    below = row[_WIDTH : 2 * _WIDTH]
-    return np.array([[*row[:_WIDTH], sum(below)], [*below, row[-1]]], dtype=float)
-
-
-def _sweep(words: DataFrame, totals: np.ndarray, known: int, number: int) -> DataFrame:
-    """Add this seating's probabilities, unless burning in, and seat everyone anew."""
-    customers, tables = totals
-    pull = STRENGTH + DISCOUNT * tables
+def _seated(rows: DataFrame, number: int) -> DataFrame:
+    """`rows` with `tables` drawn anew for their `customers`, given their `pull`."""
+    names = [c for c in rows.columns if c != "tables"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            marks = batch.column("word").to_numpy()
-            rng = np.random.default_rng([number, int(marks[0]) & 0xFFFFFFFF, len(marks)])
-            here, seats, chances = (_matrix(batch.column(c)) for c in ("customers", "tables", "chances"))
-            top = batch.column("parent_tables").to_numpy()
-            parent = (seats.sum(axis=1) - DISCOUNT * top + pull[-1] / (known + 1)) / (STRENGTH + customers[-1])
-            if number >= BURN_IN:
-                chances = chances + (here - DISCOUNT * seats + pull[:-1] * parent[:, None]) / (STRENGTH + customers[:-1]) / SAMPLES
-            seats = seat(here.ravel(), (pull[:-1] * parent[:, None]).ravel(), rng).reshape(here.shape)
-            top = seat(seats.sum(axis=1), np.full(len(marks), pull[-1] / (known + 1)), rng)
-            offsets = pa.array(np.arange(len(marks) + 1, dtype=np.int32) * _WIDTH)
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(m.ravel())) for m in (here, seats, chances)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), *lists, pa.array(top)], batch.schema.names)
-
-    return words.mapInArrow(work, "word long, customers array<long>, tables array<long>, chances array<double>, parent_tables long")
+            marks = [int(batch.column(c)[0].as_py()) & 0xFFFFFFFF for c in names if c in _GRAM]
+            rng = np.random.default_rng([number, batch.num_rows, *marks])
+            tables = seat(batch.column("customers").to_numpy(), batch.column("pull").to_numpy(), rng)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*names, "tables"])
+
+    return rows.select(*names).mapInArrow(work, rows.select(*names).schema.add("tables", "long"))
+
+
+def _served(rows: DataFrame, context: list[str], above: DataFrame) -> DataFrame:
+    """`rows` with `chance`, the word's probability in its context, and `pull`, the weight of a new table.
+
+    `above` has the probabilities in the next shorter context as `parent`.
+    """
+    totals = rows.groupBy(*context).agg(F.sum("customers").alias("guests"), F.sum("tables").alias("taken"))
+    weight = F.lit(STRENGTH) + DISCOUNT * F.col("taken")
+    joined = rows.join(totals, context).join(above, [*context[1:], "word"]).withColumn("pull", weight * F.col("parent"))
+    chance = (F.col("customers") - DISCOUNT * F.col("tables") + F.col("pull")) / (F.col("guests") + STRENGTH)
+    return joined.withColumn("chance", chance).drop("guests", "taken", "parent")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,33 +110,47 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "pitmanyor")
-    counts = [F.coalesce(F.sum(F.when(F.col("context") == i, F.col("n"))), F.lit(0)) for i in range(_WIDTH)]
-    words = _tokens(docs.filter(learn), id_col, text_col).groupBy("word").agg(F.array(*counts).alias("customers"))
-    words = words.select(
-        "word", "customers", F.transform("customers", lambda c: F.least(c, F.lit(1)).cast("long")).alias("tables"),
-        F.array_repeat(F.lit(0.0), _WIDTH).alias("chances"), F.lit(1).cast("long").alias("parent_tables"),
-    )
-    words.write.parquet(f"{folder}/words-0")
-    words = spark.read.parquet(f"{folder}/words-0")
-    known, unseen = words.count(), np.zeros(_WIDTH)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Word triples that only occur in texts to be scored take part without customers.
+    learnt = _tokens(docs.filter(learn), id_col, text_col).select(*_GRAM, F.lit(1).cast("long").alias("n"))
+    others = _tokens(docs.filter(~F.coalesce(learn, F.lit(False))), id_col, text_col).select(*_GRAM, F.lit(0).cast("long").alias("n"))
+    one = F.least("customers", F.lit(1)).cast("long")
+    grams = learnt.union(others).groupBy(*_GRAM).agg(F.sum("n").alias("customers"))
+    grams = stored(grams.withColumn("tables", one).withColumn("score", F.lit(0.0)), "grams-0")
+    pairs = grams.groupBy("before", "word").agg(F.sum("tables").alias("customers"), F.sum("customers").alias("seen"))
+    pairs = stored(pairs.withColumn("tables", one), "pairs-0")
+    words = pairs.groupBy("word").agg(F.sum("tables").alias("customers"), F.sum("seen").alias("seen"))
+    words = stored(words.withColumn("tables", one), "words-0")
+    sums = words.agg(F.sum("seen"), F.count(F.when(F.col("seen") > 0, 1))).first()
+    total, known = sums[0] or 0, sums[1]
     for number in range(BURN_IN + SAMPLES):
-        totals = _totals(words)
+        guests, taken = (x or 0 for x in words.agg(F.sum("customers"), F.sum("tables")).first())
+        pull = (STRENGTH + DISCOUNT * taken) / (known + 1)
+        parent = (F.col("customers") - DISCOUNT * F.col("tables") + pull) / F.lit(STRENGTH + guests)
+        near = _served(pairs.drop("seen"), ["before"], words.select("word", "seen", parent.alias("parent")))
+        near = near.select("before", "word", "seen", F.col("pull").alias("near_pull"), F.col("chance").alias("parent"))
+        far = _served(grams.select(*_GRAM, "customers", "tables", "score"), ["earlier", "before"], near)
         if number >= BURN_IN:
-            pull = STRENGTH + DISCOUNT * totals[1]
-            unseen += pull[:-1] / (STRENGTH + totals[0][:-1]) * pull[-1] / (known + 1) / (STRENGTH + totals[0][-1]) / SAMPLES
-        _sweep(words, totals, known, number).write.parquet(f"{folder}/words-{number + 1}")
-        words = spark.read.parquet(f"{folder}/words-{number + 1}")
-    total = int(totals[0][:-1].sum())
-    seen = F.aggregate("customers", F.lit(0).cast("long"), lambda a, c: a + c)
-    model = words.select("word", "chances", seen.alias("c"))
-    chance = F.coalesce(F.col("chances")[F.col("context")], F.array(*[F.lit(float(u)) for u in unseen])[F.col("context")])
-    base = (F.coalesce("c", F.lit(0)) + 0.1) / F.lit(total + 0.1 * (known + 1))
+            far = far.withColumn("score", F.col("score") + F.col("chance") / SAMPLES)
+        grams = stored(_seated(far.drop("chance"), number), f"grams-{number + 1}")
+        if number == BURN_IN + SAMPLES - 1:
+            break
+        pairs = grams.groupBy("before", "word").agg(
+            F.sum("tables").alias("customers"), F.first("near_pull").alias("pull"), F.first("seen").alias("seen"))
+        pairs = stored(_seated(pairs, number), f"pairs-{number + 1}")
+        words = pairs.groupBy("word").agg(F.sum("tables").alias("customers"), F.first("seen").alias("seen"))
+        words = stored(_seated(words.withColumn("pull", F.lit(pull)), number), f"words-{number + 1}")
+    base = (F.col("seen") + 0.1) / F.lit(total + 0.1 * (known + 1))
+    model = grams.select(*_GRAM, "seen", F.log10(base).alias("base"), F.log10("score").alias("chance"))
     return (
-        _tokens(docs, id_col, text_col).join(model, "word", "left").groupBy("row")
+        _tokens(docs, id_col, text_col).join(model, _GRAM).groupBy("row")
         .agg(
-            F.first("id").alias(id_col), F.sum("n").alias("n_tokens"),
-            F.coalesce(F.sum(F.when(F.col("c") > 0, F.col("n"))), F.lit(0)).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.col("n") * F.log10(base)).alias("base_score"), F.sum(F.col("n") * F.log10(chance)).alias("score"),
+            F.first("id").alias(id_col), F.count("*").alias("n_tokens"),
+            F.count(F.when(F.col("seen") > 0, 1)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+            F.sum("base").alias("base_score"), F.sum("chance").alias("score"),
         ).drop("row")
     )

@@ -332,6 +332,15 @@ def test_likelihood_is_a_distribution(spark):
     assert pitmanyor.score_texts(docs.limit(0), F.lit(True)).isEmpty()
 
 
+def test_likelihood_depends_on_the_two_words_before(spark):
+    # Made-up texts: what follows "a" is told only by the word before it.
+    seen = ["x a b"] * 20 + ["y a c"] * 20
+    texts = [*seen, "x a b", "x a c", "y a b", "y a c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.score for r in pitmanyor.score_texts(docs, F.col("doc_id") < len(seen)).collect()}
+    assert found[40] > found[41] + 0.5 and found[43] > found[42] + 0.5
+
+
 def test_pipeline_drops_rows_whatever_their_ids(spark):
     folder = data_dir("sf0.001")
     passage = max((r.text for r in read_table(spark, folder, "benchmark").collect()), key=len)
