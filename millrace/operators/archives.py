@@ -37,7 +37,6 @@ MEMBER_SCHEMA = T.StructType(
         T.StructField("n_bytes", T.LongType()),
         T.StructField("sha256", T.StringType()),
         T.StructField("safe", T.BooleanType()),
-        T.StructField("content", T.BinaryType()),
     ]
 )
 
@@ -54,9 +53,6 @@ UNREADABLE = (
     RuntimeError,
 )
 
-#: A member larger than this cannot be held in one cell and is refused.
-MAX_MEMBER_BYTES = 1 << 30
-
 
 def member_is_safe(name: str) -> bool:
     """False for an absolute member name or one with a ``..`` segment."""
@@ -72,13 +68,13 @@ def _digest_member(zf, info) -> tuple[int, str]:
     return size, digest.hexdigest()
 
 
-def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.DataFrame]:
+def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in MEMBER_SCHEMA.fields]
     for batch in batches:
         out = []
         for archive, content in zip(batch["path"], batch["content"]):
             if content is None:
-                out.append((archive, None, None, None, None, None, None))
+                out.append((archive, None, None, None, None, None))
                 continue
             try:
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
@@ -86,20 +82,11 @@ def _expand(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.
                     for info in zf.infolist():
                         is_dir = info.filename.endswith("/")
                         safe = member_is_safe(info.filename)
-                        if with_content:
-                            # The bytes must fit in one cell.
-                            if info.file_size > MAX_MEMBER_BYTES:
-                                raise OverflowError(f"zip member over {MAX_MEMBER_BYTES} bytes: {info.filename}")
-                            data = zf.read(info)
-                            size, sha = len(data), hashlib.sha256(data).hexdigest()
-                        else:
-                            # Listing only: stream the member, whatever its size.
-                            data = None
-                            size, sha = _digest_member(zf, info)
-                        rows.append((archive, info.filename, is_dir, size, sha, safe, data))
+                        size, sha = _digest_member(zf, info)
+                        rows.append((archive, info.filename, is_dir, size, sha, safe))
                 out.extend(rows)
             except UNREADABLE:
-                out.append((archive, None, None, None, None, None, None))
+                out.append((archive, None, None, None, None, None))
         yield pd.DataFrame(out, columns=cols)
 
 
@@ -108,16 +95,14 @@ def zip_archives(files: DataFrame) -> DataFrame:
     return spread(regular_files(files).filter(F.col("path").endswith(".zip")).select("path", "content"))
 
 
-def expand_zip(files: DataFrame, with_content: bool = False) -> DataFrame:
+def expand_zip(files: DataFrame) -> DataFrame:
     """One row per central-directory entry of every archive, one level deep.
 
     ``n_bytes`` and ``sha256`` describe the uncompressed bytes; ``safe`` is false for an
     absolute name or a ``..`` segment. An archive that cannot be read gives one row with
-    NULL member and measures. ``content`` holds the member bytes when ``with_content``.
+    NULL member and measures. Members are streamed, whatever their size.
     """
-    archives = zip_archives(files)
-    expanded = archives.mapInPandas(lambda it: _expand(it, with_content), MEMBER_SCHEMA)
-    return expanded if with_content else expanded.drop("content")
+    return zip_archives(files).mapInPandas(_expand, MEMBER_SCHEMA)
 
 
 #: The price columns that Parquet deliveries hold, matched by name.

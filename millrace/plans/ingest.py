@@ -9,16 +9,14 @@ Every object is read back and its digest compared with what was written.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import paths as P
-from ..operators.archives import expand_zip, read_parquet_contents
 from ..operators.files import resume_copy
-from ..operators.render import render_lines
 from ..session import scratch_path
+from ..sinks.landing import land_files, planned_targets
 from ..sinks.objects import read_back, read_objects, write_objects
+from ..sources.folders import walk_folder
 from ..sources.tables import regular_files, spread
 
 MANIFEST_COLUMNS = [
@@ -32,136 +30,60 @@ MANIFEST_COLUMNS = [
 ]
 
 
-def render_parquet_texts(parquet_files: DataFrame) -> DataFrame:
-    """Per Parquet file (``path``, ``content``): its rows as one aligned text table.
-
-    Lines are rendered with Spark (widths per file), then each file's lines are joined in
-    row order. A file's text is gathered into one row, as its bytes already were.
-    """
-    rows = read_parquet_contents(parquet_files)
-    cols = [c for c in rows.columns if c not in ("path", "row_index")]
-    lines = render_lines(rows, cols, group_by=["path"], order_by=["row_index"])
-    ordered = F.array_sort(F.collect_list(F.struct(F.col("__rank"), F.col("row_index"), F.col("line"))))
-    return lines.groupBy("path").agg(
-        F.concat(F.array_join(F.transform(ordered, lambda x: x["line"]), "\n"), F.lit("\n")).alias("text")
-    )
-
-
-def plan_items(files: DataFrame) -> DataFrame:
-    """Manifest rows before writing, with the bytes to write in ``content``."""
-    regular = spread(regular_files(files).select("path", "content", P.extension("path").alias("ext")))
-    measured = regular.select(
-        "path",
-        "ext",
-        "content",
-        F.octet_length("content").cast("bigint").alias("source_bytes"),
-        F.sha2("content", 256).alias("source_sha256"),
-    )
-    copies = measured.filter(~F.col("ext").isin(".zip", ".parquet")).select(
-        F.col("path").alias("source_path"),
-        F.lit(None).cast("string").alias("member"),
-        F.lit("copy").alias("action"),
-        F.col("path").alias("target_path"),
-        "source_bytes",
-        "source_sha256",
-        "content",
-    )
-    parquet = measured.filter(F.col("ext") == ".parquet")
-    texts = render_parquet_texts(parquet.select("path", "content"))
-    rendered = parquet.drop("content").join(texts, "path", "left").select(
-        F.col("path").alias("source_path"),
-        F.lit(None).cast("string").alias("member"),
-        F.lit("render").alias("action"),
-        F.concat(F.col("path"), F.lit(".txt")).alias("target_path"),
-        "source_bytes",
-        "source_sha256",
-        F.encode(F.col("text"), "UTF-8").alias("content"),
-    )
-    archives = measured.filter(F.col("ext") == ".zip").select("path", "content", F.lit("file").alias("kind"))
-    members = expand_zip(archives, with_content=True)
-    members = members.filter(F.col("is_dir").isNull() | ~F.col("is_dir"))
-    stem = F.regexp_replace(F.col("archive"), r"\.zip$", "")
-    expanded = members.select(
-        F.col("archive").alias("source_path"),
-        F.col("member"),
-        F.when(F.col("member").isNull() | ~F.col("safe"), F.lit("rejected")).otherwise(F.lit("expand")).alias(
-            "action"
-        ),
-        F.when(F.col("safe"), F.concat(stem, F.lit("/"), F.col("member"))).alias("target_path"),
-        F.col("n_bytes").alias("source_bytes"),
-        F.col("sha256").alias("source_sha256"),
-        F.col("content"),
-    )
-    return copies.unionByName(rendered).unionByName(expanded)
-
-
-def duplicate_targets(items: DataFrame) -> DataFrame:
+def duplicate_targets(targets: DataFrame) -> DataFrame:
     """Target paths that two items would share."""
-    return (
-        items.filter(F.col("target_path").isNotNull())
-        .groupBy("target_path")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-    )
+    return targets.groupBy("target_path").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
-def land_items(
+def land_tree(
     spark: SparkSession,
-    items: DataFrame,
+    files: DataFrame,
     output: str,
     mode: str = "overwrite",
     manifest_path: str | None = None,
     taken: DataFrame | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """Write ``items`` to ``output``, read every object back, and return the manifest.
-
-    Fails before writing anything if two items share a target, or if a target is among
-    ``taken`` (``target_path`` of objects landed earlier). The items are planned once and
-    kept; what was written is recorded as a table before it is read back, so every
-    object is written exactly once. The manifest is written as a table (at
-    ``manifest_path``, replacing it, else below the checkpoint folder) and returned from
-    there.
+    """Land ``files`` below ``output``, read every object back, and return the manifest.
+
+    ``files`` are rows of a file table or, with ``root``, paths below that folder. Fails
+    before writing anything if two items share a target, or if a target is among ``taken``
+    (``target_path`` of objects landed earlier). What was written is recorded as a table
+    before it is read back, so every object is written once. The manifest is stored at
+    ``manifest_path``, replacing it, else below the checkpoint folder.
     """
-    items = items.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clash = duplicate_targets(items).limit(1).collect()
-        if clash:
-            raise ValueError(f"two items share the target {clash[0]['target_path']!r}")
-        if taken is not None:
-            again = items.join(taken, "target_path", "left_semi").limit(1).collect()
-            if again:
-                raise ValueError(f"target {again[0]['target_path']!r} was landed by an earlier item")
-        location = manifest_path or scratch_path(spark, "manifest")
-        to_write = items.filter(F.col("target_path").isNotNull())
-        record = scratch_path(spark, "written")
-        write_objects(to_write, output, mode).write.mode("overwrite").parquet(record)
-        written = spark.read.parquet(record)
-        stored = read_back(written.select("target_path"), output)
-        check = written.join(stored, "target_path").select(
-            "target_path",
-            (
-                (F.col("written_sha256") == F.col("stored_sha256"))
-                & (F.col("written_bytes") == F.col("stored_bytes"))
-            ).alias("verified"),
-        )
-        manifest = items.drop("content").join(check, "target_path", "left").select(
-            *MANIFEST_COLUMNS[:-1], F.coalesce(F.col("verified"), F.lit(False)).alias("verified")
-        )
-        manifest.write.mode("overwrite").parquet(location)
-    finally:
-        items.unpersist()
+    files = spread(files)
+    targets = planned_targets(files, root)
+    clash = duplicate_targets(targets).limit(1).collect()
+    if clash:
+        raise ValueError(f"two items share the target {clash[0]['target_path']!r}")
+    if taken is not None:
+        again = targets.join(taken, "target_path", "left_semi").limit(1).collect()
+        if again:
+            raise ValueError(f"target {again[0]['target_path']!r} was landed by an earlier item")
+    record = scratch_path(spark, "landed")
+    land_files(files, output, mode, root).write.parquet(record)
+    landed = spark.read.parquet(record)
+    stored = read_back(spread(landed.filter("written_sha256 IS NOT NULL").select("target_path")), output)
+    equal = (F.col("written_sha256") == F.col("stored_sha256")) & (F.col("written_bytes") == F.col("stored_bytes"))
+    manifest = landed.join(stored, "target_path", "left").withColumn("verified", F.coalesce(equal, F.lit(False)))
+    location = manifest_path or scratch_path(spark, "manifest")
+    manifest.select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)
 
 
-def ingest_folder(spark: SparkSession, files: DataFrame, output: str, mode: str = "overwrite") -> DataFrame:
-    """Land the whole tree ``files`` under ``output`` and return the checked manifest.
+def ingest_folder(spark: SparkSession, files: DataFrame | str, output: str, mode: str = "overwrite") -> DataFrame:
+    """Land a whole tree under ``output`` and return the checked manifest.
 
-    One manifest row per copied file, rendered Parquet file and zip member (a refused
+    ``files`` is a file table or the URI of a real folder, whose files are read where they
+    lie. One manifest row per copied file, rendered Parquet file and zip member (a refused
     member has action ``rejected`` and no target). Fails when the tree is empty.
     """
-    if not files.limit(1).collect():
+    root = files if isinstance(files, str) else None
+    entries = walk_folder(spark, root) if root else files
+    if entries.isEmpty():
         raise FileNotFoundError("the source tree has no entries")
-    return land_items(spark, plan_items(files), output, mode)
+    return land_tree(spark, regular_files(entries), output, mode, root=root)
 
 
 def repair_copy(spark: SparkSession, files: DataFrame, output: str, target: DataFrame | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from ..operators.relational import filter_series, lookup_enrich
 from ..operators.render import render_table
 from ..session import scratch_path
 from ..sinks.tables import write_csv, write_text_report
+from ..sources.folders import read_folder
 from ..sources.readers import scan_csv
 from ..sources.tables import read_table
 
@@ -68,7 +69,11 @@ def price_file_headers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_price_files(
-    spark: SparkSession, tables: str, output: str | None = None, containers: list[str] | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    containers: list[str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Consolidate the price CSVs of each container into one CSV with a ticker column.
 
@@ -76,10 +81,11 @@ def merge_price_files(
     replacing the previous one) and ``output/rejected`` (selected files whose header
     lacks ``company_name``). ``containers`` names the containers that must be merged;
     one without a selected file is an error. By default every container holding a
-    selected file is merged, and a tree with none is an error. Returns the merged rows
-    read back from the CSV output.
+    selected file is merged, and a tree with none is an error. The source is the ``files``
+    table or, when given, the real ``folder``. Returns the merged rows read back from the
+    CSV output.
     """
-    files = read_table(spark, tables, "files")
+    files = read_folder(spark, folder, suffix=".csv") if folder else read_table(spark, tables, "files")
     out = _out(spark, output, "merge_price_files")
     # Parsed once and kept (spilling to disk when large) for the check and both outputs.
     candidates = PF.candidate_files(files)

@@ -21,7 +21,7 @@ from ..operators import pricefiles as PF
 from ..operators import quotes as Q
 from ..operators.relational import lookup_enrich
 from ..session import scratch_path
-from ..sources.tables import read_table
+from ..sources.tables import read_table, regular_files
 from ..streaming.micro_batches import batch_folder, path_exists, run_until_caught_up, stream_table
 from . import ingest as IG
 from .prices import MERGED_SCHEMA
@@ -141,16 +141,15 @@ def stream_ingest_folder(
         # The batch feeds several jobs; keep it rather than re-running the stream's plan.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            items = IG.plan_items(batch)
             taken = None
             if path_exists(spark, manifest_root):
                 # A first batch that broke off may have left a folder without any file.
                 schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
                 earlier = spark.read.schema(schema).parquet(manifest_root).filter(F.col("batch_id") != batch_id)
                 taken = earlier.filter(F.col("target_path").isNotNull()).select("target_path")
-            IG.land_items(
+            IG.land_tree(
                 spark,
-                items,
+                regular_files(batch),
                 f"{out}/objects",
                 manifest_path=batch_folder(manifest_root, batch_id),
                 taken=taken,

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ..operators import archives as A
 from ..operators import devices as DV
 from ..operators import files as FL
-from ..operators.render import render_lines
+from ..operators.parquettext import render_contents, render_stored
 from ..session import scratch_path
+from ..sources.folders import walk_folder
 from ..sources.tables import read_table, regular_files, spread
 from . import ingest as IG
 
@@ -82,18 +83,35 @@ def parquet_to_text(spark: SparkSession, tables: str) -> DataFrame:
     """Each Parquet file rendered as an aligned text table under a ``.txt`` name.
 
     One row per text line: ``source_path``, ``target_path`` (the path plus ``.txt``),
-    ``line_no`` (0 for the header, then the file's row order) and ``line``. Column
-    widths are per file; lines are never gathered across files.
+    ``line_no`` (0 for the header, then the file's row order) and ``line``. Every column
+    that a file has is shown, at full precision.
     """
     picked = regular_files(_files(spark, tables)).filter(F.col("path").endswith(".parquet"))
-    rows = A.read_parquet_contents(spread(picked.select("path", "content")))
-    cols = [c for c in rows.columns if c not in ("path", "row_index")]
-    lines = render_lines(rows, cols, group_by=["path"], order_by=["row_index"])
+    lines = render_contents(spread(picked.select("path", "content")))
     return lines.select(
-        F.col("path").alias("source_path"),
-        F.concat(F.col("path"), F.lit(".txt")).alias("target_path"),
-        F.when(F.col("__rank") == 0, F.lit(0)).otherwise(F.col("row_index") + 1).cast("bigint").alias("line_no"),
-        "line",
+        F.col("path").alias("source_path"), F.concat(F.col("path"), F.lit(".txt")).alias("target_path"), (F.col("line_no") - 1).alias("line_no"), "line"
+    )
+
+
+def render_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write a text report of every Parquet file below ``folder`` and read the reports back.
+
+    A report is the folder ``output/reports/report=<path>.txt``, whose part files in name order
+    hold its lines; earlier reports are replaced. Files that can't be read are listed in
+    ``output/unreadable``. Returns ``file`` (the Parquet file's path), ``line_no`` (1 for the
+    header) and ``line``, as the reports hold them.
+    """
+    out = output.rstrip("/") if output else scratch_path(spark, "render_folder")
+    entries = walk_folder(spark, folder).filter("kind = 'file'").filter(F.col("path").endswith(".parquet"))
+    lines, unreadable = render_stored(entries, folder)
+    unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
+    reports = lines.select(F.concat("path", F.lit(".txt")).alias("report"), "line_no", "line").sortWithinPartitions("report", "line_no")
+    writer = reports.select("report", "line").write.mode("overwrite").option("lineSep", "\n")
+    writer.option("partitionOverwriteMode", "static").partitionBy("report").text(f"{out}/reports")
+    back = spark.read.schema("line string, report string").option("lineSep", "\n").text(f"{out}/reports")
+    number = F.regexp_extract("line", r"^(\d+)", 1).try_cast("long")
+    return back.select(
+        F.regexp_replace("report", r"\.txt$", "").alias("file"), F.coalesce(number + 2, F.lit(1)).cast("long").alias("line_no"), "line"
     )
 
 
@@ -134,10 +152,13 @@ def resume_copy(spark: SparkSession, tables: str, output: str | None = None) ->
     return todo
 
 
-def ingest_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Land the whole tree in a store below ``output`` and return the checked manifest."""
+def ingest_folder(spark: SparkSession, tables: str, output: str | None = None, folder: str | None = None) -> DataFrame:
+    """Land the whole tree in a store below ``output`` and return the checked manifest.
+
+    The source is the ``files`` table or, when given, the real ``folder``.
+    """
     store = output.rstrip("/") if output else scratch_path(spark, "ingest_folder")
-    return IG.ingest_folder(spark, _files(spark, tables), f"{store}/objects")
+    return IG.ingest_folder(spark, folder or _files(spark, tables), f"{store}/objects")
 
 
 # --- the same results stated in SQL (DuckDB dialect, tables as views by name) -------
