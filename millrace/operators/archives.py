@@ -105,6 +105,47 @@ def expand_zip(files: DataFrame) -> DataFrame:
     return zip_archives(files).mapInPandas(_expand, MEMBER_SCHEMA)
 
 
+#: Lines given at once when archives are read line by line.
+LINES = 20_000
+MEMBER_LINE_SCHEMA = "path string, member string, first_line binary, line_no int, line binary"
+
+
+def _member_lines(batches: Iterator[pd.DataFrame], suffix: str, skip_prefix: str) -> Iterator[pd.DataFrame]:
+    cols = ["path", "member", "first_line", "line_no", "line"]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(content or b""))
+                # A damaged archive gives no lines at all, so all of it is read before.
+                for info in archive.infolist():
+                    _digest_member(archive, info)
+            except UNREADABLE:
+                yield pd.DataFrame([(path, None, None, None, None)], columns=cols)
+                continue
+            for info in archive.infolist():
+                name = info.filename
+                if not (name.endswith(suffix) and member_is_safe(name)) or name.startswith(skip_prefix):
+                    continue
+                with archive.open(info) as stream:
+                    first = stream.readline()
+                    rows = []
+                    for number, line in enumerate(stream, start=2):
+                        rows.append((path, name, first, number, line))
+                        if len(rows) == LINES:
+                            yield pd.DataFrame(rows, columns=cols)
+                            rows = []
+                    yield pd.DataFrame(rows, columns=cols)
+
+
+def member_lines(files: DataFrame, suffix: str = ".csv", skip_prefix: str = "merged_data") -> DataFrame:
+    """Lines after the first of every safe archive member with such a name, and that first line.
+
+    Lines keep their line ends. An archive that cannot be read gives one row with NULL member.
+    Members are streamed, so they may be of any size.
+    """
+    return zip_archives(files).mapInPandas(lambda it: _member_lines(it, suffix, skip_prefix), MEMBER_LINE_SCHEMA)
+
+
 #: The price columns that Parquet deliveries hold, matched by name.
 PARQUET_PRICE_SCHEMA = T.StructType(
     [
@@ -139,32 +180,37 @@ def _read_parquet(batches, schema: T.StructType):
     names = ["path", "row_index", *[n for n, _ in targets]]
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            if content is None:
-                continue
             try:
+                if content is None:
+                    raise OSError("no content")
                 table = pq.read_table(pa.BufferReader(content))
-            except (pa.ArrowInvalid, OSError):
-                # Not a readable Parquet file: it contributes no rows.
-                continue
-            n = table.num_rows
-            arrays = [pa.array([path] * n, pa.string()), pa.array(range(n), pa.int64())]
-            for name, atype in targets:
-                if name in table.column_names:
-                    arrays.append(table.column(name).combine_chunks().cast(atype))
-                else:
-                    arrays.append(pa.nulls(n, atype))
+                n = table.num_rows
+                arrays = [pa.array([path] * n, pa.string()), pa.array(range(n), pa.int64())]
+                for name, atype in targets:
+                    if name in table.column_names:
+                        arrays.append(pa.concat_arrays(table.column(name).cast(atype).chunks or [pa.nulls(0, atype)]))
+                    else:
+                        arrays.append(pa.nulls(n, atype))
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+                # Not a readable Parquet file of these types: one row without an index says so.
+                arrays = [pa.array([path]), pa.nulls(1, pa.int64()), *(pa.nulls(1, atype) for _, atype in targets)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def read_or_report(parquet_files: DataFrame, schema: T.StructType = PARQUET_PRICE_SCHEMA) -> DataFrame:
+    """As :func:`read_parquet_contents`, with one row of NULL ``row_index`` per unreadable file."""
+    out = T.StructType(
+        [T.StructField("path", T.StringType()), T.StructField("row_index", T.LongType()), *schema.fields]
+    )
+    return parquet_files.select("path", "content").mapInArrow(lambda it: _read_parquet(it, schema), out)
+
+
 def read_parquet_contents(parquet_files: DataFrame, schema: T.StructType = PARQUET_PRICE_SCHEMA) -> DataFrame:
     """Rows of Parquet files held as bytes (``path``, ``content``), columns matched by name.
 
     ``row_index`` is the 0-based position in its file; a column a file lacks is NULL.
     """
-    out = T.StructType(
-        [T.StructField("path", T.StringType()), T.StructField("row_index", T.LongType()), *schema.fields]
-    )
-    return parquet_files.select("path", "content").mapInArrow(lambda it: _read_parquet(it, schema), out)
+    return read_or_report(parquet_files, schema).filter("row_index IS NOT NULL")
 
 
 def read_parquet_files(files: DataFrame, schema: T.StructType = PARQUET_PRICE_SCHEMA) -> DataFrame:
