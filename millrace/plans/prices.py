@@ -21,7 +21,7 @@ from ..operators import pricefiles as PF
 from ..operators import quotes as Q
 from ..operators import timeseries as TS
 from ..operators.relational import filter_series, lookup_enrich
-from ..operators.render import render_table
+from ..operators.render import render_table, report_line_no
 from ..session import scratch_path
 from ..sinks.tables import write_csv, write_text_report
 from ..sources.folders import read_folder
@@ -238,6 +238,14 @@ def stock_report(
     return stored.select("Date", "Open", "daily_return_rate", "moving_average")
 
 
+def stock_report_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish the two reports of :func:`stock_report` and read them back line by line."""
+    out = _out(spark, output, "stock_report")
+    stock_report(spark, tables, out)
+    reports = [spark.read.text(f"{out}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line")) for name in ("result1", "result2")]
+    return reports[0].unionByName(reports[1]).select("report", report_line_no().cast("int").alias("line_no"), "line")
+
+
 def current_quote_moving_average(spark: SparkSession, tables: str) -> DataFrame:
     """Six-row moving average of Open per mapped company on the current quotes."""
     quotes = read_table(spark, tables, "quotes")

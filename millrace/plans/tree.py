@@ -14,6 +14,7 @@ from ..operators import archives as A
 from ..operators import devices as DV
 from ..operators import files as FL
 from ..operators.parquettext import render_contents, render_stored
+from ..operators.render import report_line_no
 from ..session import scratch_path
 from ..sources.folders import walk_folder
 from ..sources.tables import read_table, regular_files, spread
@@ -109,10 +110,7 @@ def render_folder(spark: SparkSession, folder: str, output: str | None = None) -
     writer = reports.select("report", "line").write.mode("overwrite").option("lineSep", "\n")
     writer.option("partitionOverwriteMode", "static").partitionBy("report").text(f"{out}/reports")
     back = spark.read.schema("line string, report string").option("lineSep", "\n").text(f"{out}/reports")
-    number = F.regexp_extract("line", r"^(\d+)", 1).try_cast("long")
-    return back.select(
-        F.regexp_replace("report", r"\.txt$", "").alias("file"), F.coalesce(number + 2, F.lit(1)).cast("long").alias("line_no"), "line"
-    )
+    return back.select(F.regexp_replace("report", r"\.txt$", "").alias("file"), report_line_no().alias("line_no"), "line")
 
 
 def read_device_jsonl(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 
 from millrace.plans import database, prices, tree
-from millrace.sinks.tables import jdbc_create_table
+from millrace.sinks.tables import jdbc_create_table, jdbc_replace, write_text_report
+from millrace.sources.readers import scan_jdbc
 
 from . import brute
-from .conftest import _norm, assert_same_rows, data_dir, rows_of
+from .conftest import _norm, assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 
 def _stem(path: str) -> str:
@@ -67,7 +68,7 @@ def test_stock_report_publishes_both_reports(spark, scratch_dir):
         assert len(lines) == len(rows) + 1
         assert lines[0].split() == columns
         assert len({len(line) for line in lines}) == 1, "columns are aligned"
-        dates = [line.split()[0] for line in lines[1:]]
+        dates = [line.split()[1] for line in lines[1:]]
         assert dates == sorted(dates)
     # A second run replaces the reports rather than adding to them.
     prices.stock_report(spark, folder, output=scratch_dir).collect()
@@ -102,3 +103,60 @@ def test_db_query_lines_writes_null_as_none(spark):
     lines = {r["line"] for r in database.db_query_lines(spark, folder).collect()}
     expected = {f"{r['company_name']} {r['stock_name']}" for r in brute.table(folder, "companies")}
     assert lines == expected
+
+
+def _report(rows, columns):
+    """The exact lines of a report of (Date, number, ...) rows."""
+    grid = []
+    for column in zip(*rows, strict=True):
+        if isinstance(column[0], _dt.date):
+            grid.append([d.isoformat() for d in column])
+            continue
+        texts = [None if v is None else f"{v:.6f}" for v in column]
+        while all(t is None or t.endswith("0") and t[-2] != "." for t in texts) and any(texts):
+            texts = [t and t[:-1] for t in texts]
+        grid.append([t or "NaN" for t in texts])
+    grid = [["", *map(str, range(len(rows)))], *([name, *cells] for name, cells in zip(columns, grid, strict=True))]
+    widths = [max(map(len, column)) for column in grid]
+    return ["  ".join([first.ljust(widths[0]), *(c.rjust(w) for c, w in zip(rest, widths[1:], strict=True))]) for first, *rest in zip(*grid, strict=True)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_stock_report_lines_are_exact(spark, scale):
+    rows = duck(data_dir(scale)).execute(prices.STOCK_REPORT_SQL + ' ORDER BY "Date", "Open" NULLS FIRST, "Close" NULLS FIRST').fetchall()
+    lines = {}
+    for row in prices.stock_report_lines(spark, data_dir(scale)).collect():
+        lines.setdefault(row.report, {})[row.line_no] = row.line
+    assert lines["result1"] == dict(enumerate(_report([(r[0], r[2]) for r in rows], ["Date", "daily_return_rate"]), 1))
+    assert lines["result2"] == dict(enumerate(_report([(r[0], r[1], r[3]) for r in rows], ["Date", "Open", "moving_average"]), 1))
+
+
+def test_report_without_rows_is_its_header(spark, scratch_dir):
+    table = spark.createDataFrame([], "Date date, x double")
+    write_text_report(table, scratch_dir, ["Date", "x"], ["Date"])
+    assert [r.value for r in spark.read.text(scratch_dir).collect()] == ["  Date  x"]
+
+
+def test_price_files_to_report(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    merged = [(r[9], r[10], r[3], r[4], r[7]) for r in brute.merged_prices(folder) if r[3] and r[9] is not None]
+    con = duck(folder)
+    con.execute('CREATE TABLE merged (company_name VARCHAR, stock_name VARCHAR, "Date" DATE, "Open" DOUBLE, "Close" DOUBLE)')
+    con.executemany("INSERT INTO merged VALUES (?, ?, ?, ?, ?)", merged)
+    expected = sql_rows(con, """
+        SELECT *, CASE WHEN "Open" <> 0 THEN ("Close" - "Open") / "Open" * 100 END,
+               avg("Open") OVER (PARTITION BY company_name ORDER BY "Date", "Open" NULLS FIRST, "Close" NULLS FIRST ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+        FROM merged""")
+    url, options = database.private_database()
+    for _ in range(2):
+        assert_same_rows(rows_of(database.price_files_to_report(spark, folder, scratch_dir, url, options)), expected)
+    assert len(_report_lines(Path(scratch_dir) / "returns")) == len(merged) + 1
+
+
+def test_rows_inserted_twice_by_a_retried_task_count_once(spark):
+    url, options = database.private_database()
+    rows = spark.createDataFrame([(1, "a", 1.5), (2, None, None), (3, "a", 1.5)], "id int, name string, x double")
+    types = {"name": "VARCHAR(20)", "x": "DOUBLE"}
+    for table in (rows.limit(1), rows.unionByName(rows)):
+        jdbc_replace(table, url, "THINGS", ["id"], types, options)
+    assert Counter(map(tuple, scan_jdbc(spark, url, "THINGS", options).collect())) == {("a", 1.5): 2, (None, None): 1}
