@@ -20,11 +20,11 @@ DEFAULT_CATEGORY = "Gravel Bikes"
 
 def products_csv_round_trip(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the catalog as CSV with a header (replacing earlier output) and read it back
-    with the same column types."""
+    with the same column types. Names may hold line breaks."""
     products = read_table(spark, tables, "products")
     out = output.rstrip("/") if output else scratch_path(spark, "products_csv")
     write_csv(products, out)
-    return scan_csv(spark, out, schema=products.schema)
+    return scan_csv(spark, out, schema=products.schema, multiLine="true")
 
 
 def load_catalog_csv(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,10 +14,12 @@ from ..operators import archives as A
 from ..operators import devices as DV
 from ..operators import files as FL
 from ..operators.parquettext import render_contents, render_stored
+from ..operators.quotes import latest_per_key
 from ..operators.render import report_line_no
 from ..session import scratch_path
 from ..sources.folders import walk_folder
 from ..sources.tables import read_table, regular_files, spread
+from ..streaming.micro_batches import path_exists
 from . import ingest as IG
 
 
@@ -136,17 +138,19 @@ def verify_copy(spark: SparkSession, tables: str) -> DataFrame:
 def resume_copy(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List the source files the store lacks or holds with other bytes, and rewrite them.
 
-    The list is written once to ``output/todo`` and the rewritten objects (source bytes
-    and permissions) to ``output/rewritten``; only listed objects are written, never the
-    whole store, and nothing is deleted. ``operators.files.patched_store(landed,
-    rewritten)`` is the store after the repair, against which a second run lists
-    nothing. Returns the list.
+    The list is written to ``output/todo`` and the rewritten objects (source bytes and
+    permissions) are added to ``output/rewritten``; only listed objects are written, never
+    the whole store, and nothing is deleted. What earlier runs with the same ``output``
+    rewrote counts as stored, so a second run lists nothing. Returns the list.
     """
     out = output.rstrip("/") if output else scratch_path(spark, "resume_copy")
-    files = _files(spark, tables)
-    FL.resume_copy(files, read_table(spark, tables, "landed")).write.mode("overwrite").parquet(f"{out}/todo")
+    files, store = _files(spark, tables), read_table(spark, tables, "landed")
+    if path_exists(spark, f"{out}/rewritten"):
+        rewritten = latest_per_key(spark.read.parquet(f"{out}/rewritten"), keys=["path"], priority=["modified_at"])
+        store = FL.patched_store(store, rewritten)
+    FL.resume_copy(files, store).write.mode("overwrite").parquet(f"{out}/todo")
     todo = spark.read.parquet(f"{out}/todo")
-    FL.rewrite_listed(files, todo).write.mode("overwrite").parquet(f"{out}/rewritten")
+    FL.rewrite_listed(files, todo).write.mode("append").parquet(f"{out}/rewritten")
     return todo
 
 

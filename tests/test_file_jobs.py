@@ -151,3 +151,13 @@ def test_resume_copy_rewrites_what_it_lists(spark, scratch_dir):
     assert listed.count() > 0
     store = FL.patched_store(read_table(spark, folder, "landed"), spark.read.parquet(f"{scratch_dir}/rewritten"))
     assert FL.resume_copy(read_table(spark, folder, "files"), store).count() == 0
+    assert tree.resume_copy(spark, folder, output=scratch_dir).count() == 0
+
+
+def test_csv_keeps_line_breaks_and_texts_like_the_null_marker(spark, scratch_dir):
+    # Made up for this test: names that CSV readers tend to change.
+    names = ["a\nb", "a\r\nb", "a\rb", "\\N", "\\\\N", "", " x ", None, '"', "a,\"b\"\n", "\n", "\\", "é\u2028"]
+    rows = [(i, name, name, None) for i, name in enumerate(names)]
+    table = spark.createDataFrame(rows, "ProductID long, ProductName string, Category string, ListPrice decimal(19,4)")
+    table.write.parquet(f"{scratch_dir}/products.parquet")
+    assert sorted(map(tuple, catalog.products_csv_round_trip(spark, scratch_dir).collect())) == rows
