@@ -13,16 +13,6 @@ from pyspark.sql import types as T
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def select_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Keep the named columns, in order."""
-    return df.select(*cols)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose ``col`` equals ``value`` exactly; NULL never matches."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
 def _as_date(value) -> Column:
     if isinstance(value, (_dt.date, _dt.datetime)):
         value = value.isoformat()[:10]

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.paths import first_segment
+from ..functions.text import is_valid_utf8
 from ..operators import archives as A
 from ..operators import devices as DV
 from ..operators import files as FL
+from ..operators.delimited import infer_columns
 from ..operators.parquettext import render_contents, render_stored
 from ..operators.quotes import latest_per_key
 from ..operators.render import report_line_no
@@ -37,6 +40,25 @@ def list_directories(spark: SparkSession, tables: str) -> DataFrame:
     return FL.list_directories(_files(spark, tables))
 
 
+def folder_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Storage use of every directory with everything below it."""
+    return FL.folder_usage(_files(spark, tables))
+
+
+def csv_schema(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The columns of each top-level folder's CSV files and a type that fits their values.
+
+    Files without content or that aren't UTF-8 are left out and listed in
+    ``output/left_out``.
+    """
+    out = output.rstrip("/") if output else scratch_path(spark, "csv_schema")
+    files = regular_files(_files(spark, tables)).filter(F.col("path").endswith(".csv"))
+    files = files.select(first_segment("path").alias("container"), "path", "content")
+    valid = F.coalesce(is_valid_utf8("content"), F.lit(False))
+    files.filter(~valid).select("path").write.mode("overwrite").parquet(f"{out}/left_out")
+    return infer_columns(spread(files.filter(valid)))
+
+
 def path_parts(spark: SparkSession, tables: str) -> DataFrame:
     """Parent folder, base name and extension of every path."""
     return FL.path_parts(_files(spark, tables))
@@ -171,6 +193,15 @@ SELECT path, CAST(octet_length(content) AS BIGINT) AS n_bytes, modified_at
 FROM files WHERE kind = 'file'
 """
 
+#: Files below each directory.
+FOLDER_USAGE_SQL = """
+WITH sized AS (SELECT path, coalesce(octet_length(content), 0) AS size, modified_at FROM files WHERE kind = 'file'),
+dirs AS (SELECT path FROM (__DIRS__))
+SELECT d.path, count(f.path) AS n_files, CAST(coalesce(sum(f.size), 0) AS BIGINT) AS n_bytes, max(f.modified_at) AS last_modified,
+       (array_agg(f.path ORDER BY f.size DESC, f.path) FILTER (f.path IS NOT NULL))[1] AS largest_path
+FROM dirs d LEFT JOIN sized f ON starts_with(f.path, d.path || '/') GROUP BY d.path
+"""
+
 #: Directory rows and every proper prefix of a path, with their depth.
 LIST_DIRECTORIES_SQL = """
 WITH parts AS (SELECT path, kind, string_split(path, '/') AS seg FROM files)
@@ -183,6 +214,8 @@ FROM (
 ) WHERE path <> ''
 """
 
+FOLDER_USAGE_SQL = FOLDER_USAGE_SQL.replace("__DIRS__", LIST_DIRECTORIES_SQL)
+
 _BASE = "regexp_extract(path, '[^/]*$')"
 _EXT = f"regexp_extract({_BASE}, '^\\.*[^.].*?(\\.[^.]*)$', 1)"
 

@@ -35,32 +35,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def scan_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """A file table for the files below ``root``, read with Spark's ``binaryFile`` source.
-
-    Paths are made relative to ``root``. Spark's file listing skips names starting with
-    ``_`` or ``.`` and returns no row for an empty file; trees that need those have to be
-    listed by the store and passed in as a file table instead.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(root)
-    prefix = F.regexp_replace(F.col("path"), r"^(file:)?/*", "/")
-    base = root.rstrip("/")
-    base = base[len("file:"):] if base.startswith("file:") else base
-    rel = F.regexp_replace(prefix, "^" + _regex_quote("/" + base.lstrip("/")) + "/", "")
-    return raw.select(
-        rel.alias("path"),
-        F.lit("file").alias("kind"),
-        F.col("content"),
-        F.col("modificationTime").alias("modified_at"),
-        F.lit(None).cast("string").alias("permissions"),
-        F.lit(None).cast("string").alias("owner"),
-    )
-
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -161,3 +162,41 @@ def test_csv_keeps_line_breaks_and_texts_like_the_null_marker(spark, scratch_dir
     table = spark.createDataFrame(rows, "ProductID long, ProductName string, Category string, ListPrice decimal(19,4)")
     table.write.parquet(f"{scratch_dir}/products.parquet")
     assert sorted(map(tuple, catalog.products_csv_round_trip(spark, scratch_dir).collect())) == rows
+
+
+def _plain_csv_schema(folder):
+    columns = {}
+    for row in brute.regular(folder):
+        try:
+            lines = brute.physical_lines(row["content"]) if row["path"].endswith(".csv") and row["content"] is not None else []
+        except UnicodeDecodeError:
+            continue
+        header = brute.fields(lines[0]) if lines else []
+        container = row["path"].split("/")[0]
+        for name in set(header):
+            columns.setdefault((container, name), [0, []])[0] += 1
+        for line in filter(None, lines[1:]):
+            found = brute.fields(line)
+            for i, name in enumerate(header):
+                columns[container, name][1].append(found[i] if i < len(found) else "")
+
+    def whole(v):
+        return bool(re.fullmatch("-?[0-9]+", v)) and -(2**63) <= int(v) < 2**63
+
+    def number(v):
+        return bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v))
+
+    def day(v):
+        return brute.as_date(v) is not None
+
+    for (container, name), (n_files, values) in columns.items():
+        given = [v for v in values if v]
+        kinds = [k for k, fits in (("bigint", whole), ("double", number), ("date", day), ("string", lambda v: True)) if all(map(fits, given))]
+        n_text = sum(not (whole(v) or number(v) or day(v)) for v in given)
+        yield container, name, kinds[0] if given else None, n_files, len(given), len(values) - len(given), n_text
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_csv_schema(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(rows_of(tree.csv_schema(spark, folder)), counted(_plain_csv_schema(folder)))

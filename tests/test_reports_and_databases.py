@@ -96,6 +96,8 @@ def test_db_load_stocks_reads_in_parallel_and_refuses_an_existing_table(spark):
     assert back.count() == len(expected)
     with pytest.raises(Exception):
         jdbc_create_table(back.limit(0), url, "STOCKS", database.STOCKS_COLUMN_TYPES, options)
+    with pytest.raises(ValueError, match="exists"):
+        database.db_load_stocks(spark, folder, url=url, options=options)
 
 
 def test_db_query_lines_writes_null_as_none(spark):
