@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from millrace.llm.frames import carried
 from millrace.session import scratch_path
 
-#: A leaf is held in one task's memory, carried texts included.
+#: A leaf is held in one task's memory.
 LEAF_ROWS = 2_000
 FAN_IN = 1_000
 MAX_COPIES = 3
@@ -82,36 +82,38 @@ def mix_sources(
     """`docs` with source_size, target and copies: how often the mix takes each row.
 
     Columns of these names are replaced. A source's copied sizes differ from its target by
-    less than one document. Rows of size 0 are taken once. Repeated rows are decided one by
-    one; NULL is a source of its own. The same rows and seed give the same mix.
+    less than one document. Rows of size 0 are taken once. NULL is a source of its own. The
+    same rows and seed give the same mix, however they are split over tasks.
+
+    Only ids, sources and sizes go through the reduction tree. Rows equal in all three can stand
+    in for one another: they are counted, decided one by one, and dealt the copies in a fixed
+    order of their contents.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
     away, back = carried(kept)
-    # Numbered before any shuffle, so that repeated rows part and reruns agree.
-    keys = docs.select(
-        *away, F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"),
-        F.monotonically_increasing_id().alias("number"),
-    )
+    key = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size")).alias("key")
+    counted = docs.select(key).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    counted.write.parquet(f"{(folder := scratch_path(spark, 'mixing'))}/keys")
+    keys = spark.read.parquet(f"{folder}/keys").select("key", F.explode(F.sequence(F.lit(1), "rows")).alias("nth"), "key.source", "key.size")
     targets = source_targets(keys.select("source", "size"), "source", "size", weights)
-    mark = F.xxhash64(F.lit(seed), "id", "size")
     joined = keys.join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
     ).drop("of")
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(MAX_COPIES)))).otherwise(1.0)
-    leaf = F.pmod(F.xxhash64(mark, "number"), F.floor(F.col("source_rows") / LEAF_ROWS) + 1)
+    mark = F.xxhash64(F.lit(seed), "key.id", "size", "nth")
+    leaf = F.pmod(F.xxhash64(mark), F.floor(F.col("source_rows") / LEAF_ROWS) + 1)
     open_rows = joined.select(
-        *[c for c in keys.columns if c not in ("id", "number")], "source_size", "target",
+        "key", "source", "size", "source_size", "target",
         F.floor(rate).cast("long").alias("whole"), (rate - F.floor(rate)).alias("part"),
         leaf.alias("node"), mark.alias("mark"), F.lit(False).alias("open"),
     )
     schema = open_rows.schema
-    folder = scratch_path(spark, "mixing")
 
     def reduce_node(final: bool):
-        def reduce(key: tuple, rows: pa.Table) -> pa.Table:
+        def reduce(group: tuple, rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("size", "descending"), ("mark", "ascending")])
-            node = key[1].as_py()
+            node = group[1].as_py()
             rng = np.random.default_rng([seed, node, len(rows)])
             sizes = rows["size"].to_numpy()
             parts, held = settle(sizes, rows["part"].to_numpy(), rng)
@@ -139,4 +141,11 @@ def mix_sources(
     mixed = settled[0]
     for part in settled[1:]:
         mixed = mixed.unionByName(part)
-    return mixed.select(*back, "source_size", "target", (F.col("whole") + F.col("part").cast("long")).alias("copies"))
+    decided = mixed.groupBy("key").agg(
+        F.sum("part").cast("long").alias("extra"), *(F.first(c).alias(c) for c in ("whole", "source_size", "target"))
+    )
+    # The numbering and the join share one shuffle of the rows.
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("content"))
+    numbered = docs.select(key, *away, F.xxhash64(*(F.col(f"`{c}`") for c in kept)).alias("content")).withColumn("nth", nth)
+    copies = F.col("whole") + (F.col("nth") <= F.col("extra")).cast("long")
+    return numbered.join(decided, "key").select(*back, "source_size", "target", copies.alias("copies"))

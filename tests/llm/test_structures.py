@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import spelling, turntrie
+from millrace.llm import mixing, spelling, turntrie
 from millrace.llm.editsketch import likeness, order_minhash
 
 
@@ -127,3 +127,22 @@ def test_spellings_equal_plain_version(spark, monkeypatch, tile):
     table = spark.createDataFrame(rows, "word string")
     assert {tuple(r) for r in spelling.group_spellings(table).collect()} == expected
     assert spelling.group_spellings(table.limit(0)).count() == 0
+
+
+def test_the_mix_does_not_depend_on_how_rows_are_split(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAF_ROWS", 50)
+    rng = random.Random(11)
+    rows = [(i, rng.choice(["a", "b", None]), rng.randint(0, 90), f"t{i}") for i in range(900)]
+    # Missing and repeated ids, equal rows, and rows that differ in their text only.
+    rows += [(None, "a", 10, "x")] * 40 + [(7, "b", 10, f"y{i % 3}") for i in range(60)]
+    mixes = []
+    for splits in (2, 15):
+        rng.shuffle(rows)
+        table = spark.createDataFrame(rows, "doc_id int, source string, size int, key string").repartition(splits)
+        mixes.append(Counter(map(tuple, mixing.mix_sources(table).collect())))
+    assert mixes[0] == mixes[1] and sum(mixes[0].values()) == len(rows)
+    taken, target = Counter(), {}
+    for (_, source, size, _, _, goal, copies), n in mixes[0].items():
+        taken[source] += n * size * copies
+        target[source] = goal
+    assert all(abs(taken[s] - target[s]) <= 90 for s in target)
