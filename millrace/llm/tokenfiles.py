@@ -9,17 +9,24 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.words import in_slices
+from millrace.llm.words import SPACED, Texts, fingerprints, in_slices, split_words
 
 BLOCK_BITS = 512
+#: Words whose ids a worker remembers before it starts anew.
+CACHE_WORDS = 1_000_000
+_cache: dict[int, bytes] = {}
+#: Words that tokenizers tend to treat by what stands beside them.
+_PROBE = "a B ab 1 23 4 . , -- 's don't é ÉÉ ß 漢字 ́x 😀 <s> it's 's' ' ( ) a. .a 1a a1 ▁ Ġ İ Σ ς".split(" ")
 _SEGMENT = "part int, segment int, ids array<{}>, first binary, chunks array<binary>, more array<binary>, ranks array<binary>"
 
 
@@ -66,26 +73,68 @@ def _tokenizer(text: str) -> Tokenizer:
     found = Tokenizer.from_str(text)
     found.no_truncation()
     found.no_padding()
+    _cache.clear()
     return found
 
 
+@lru_cache(maxsize=2)
+def splits_at_white_space(text: str) -> bool:
+    """Whether a tokenizer gives a text the ids of its words, whatever white space parts them."""
+    tokenizer = _tokenizer(text)
+    alone = [i for word in _PROBE * 2 for i in tokenizer.encode(word, add_special_tokens=False).ids]
+    return all(tokenizer.encode(f"{gap}{gap.join(_PROBE * 2)}{gap}", add_special_tokens=False).ids == alone for gap in (" ", "\n", " \t\r\v\f "))
+
+
+def encode_words(texts: Texts, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each with its end, and where each text's begin; only new words are encoded."""
+    words = split_words(texts, SPACED)
+    marks, first, back = np.unique(fingerprints(texts.data, words.starts, words.ends), return_index=True, return_inverse=True)
+    if len(_cache) > CACHE_WORDS:
+        _cache.clear()
+    keys = marks.tolist()
+    new = [(key, i) for key, i in zip(keys, first.tolist(), strict=True) if key not in _cache]
+    for low in range(0, len(new), 10_000):
+        some = new[low : low + 10_000]
+        spelt = [texts.data[words.starts[i] : words.ends[i]].tobytes().decode() for _, i in some]
+        coded = tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
+        _cache.update((key, array("I", one.ids).tobytes()) for (key, _), one in zip(some, coded, strict=True))
+    known = [_cache[key] for key in keys]
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    pool = np.frombuffer(b"".join(known), np.uint32)
+    counts, begins = sizes[back], (np.cumsum(sizes) - sizes)[back]
+    before = np.append(0, np.cumsum(counts))
+    ids = pool[np.repeat(begins - before[:-1], counts) + np.arange(before[-1])]
+    cuts = before[words.first] + np.arange(len(texts) + 1)
+    out = np.full(cuts[-1], end_id, np.uint32)
+    inside = np.ones(len(out), dtype=bool)
+    inside[cuts[1:] - 1] = False
+    out[inside] = ids
+    return out, cuts
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append `end_id` and write the ids below `path` by ascending id.
 
     A row of the files is a segment of consecutive documents. NULL is an empty text; rows with
-    a NULL id come first; repeated rows are all written.
+    a NULL id come first; repeated rows are all written. Where words are encoded alike in any
+    text, each worker encodes a word once and remembers its ids.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema[id_col].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(sent.value)
-        for segment, (rows, _) in enumerate(in_slices(batches, "text")):
-            texts = [text or "" for text in rows.column("text").to_pylist()]
-            coded = [[*e.ids, end_id] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            first = np.cumsum([0, *map(len, coded)], dtype="<i8")
-            levels = pack(np.fromiter((i for ids in coded for i in ids), np.uint32, first[-1]))
+        by_word, tokenizer = splits_at_white_space(sent.value), _tokenizer(sent.value)
+        for segment, (rows, content) in enumerate(in_slices(batches, "text")):
+            if by_word:
+                coded, first = encode_words(content, tokenizer, end_id)
+            else:
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                whole = [[*e.ids, end_id] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                first = np.cumsum([0, *map(len, whole)])
+                coded = np.fromiter(chain.from_iterable(whole), np.uint32, first[-1])
+            first = first.astype("<i8")
+            levels = pack(coded)
             ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("id"))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("part").slice(0, 1), pa.array([segment], pa.int32()), ids, pa.array([first.tobytes()], pa.binary()),

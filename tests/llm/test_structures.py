@@ -6,15 +6,18 @@ All conversations, texts and words here are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import mixing, spelling, turntrie
+from millrace.llm import mixing, spelling, tokenfiles, turntrie
 from millrace.llm.editsketch import likeness, order_minhash
+from millrace.llm.words import texts_of
 
 
 def plain_trie(conversations):
@@ -146,3 +149,15 @@ def test_the_mix_does_not_depend_on_how_rows_are_split(spark, monkeypatch):
         taken[source] += n * size * copies
         target[source] = goal
     assert all(abs(taken[s] - target[s]) <= 90 for s in target)
+
+
+def test_words_are_encoded_as_the_library_encodes_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    assert tokenfiles.splits_at_white_space(definition)
+    tokenizer, rng = tokenfiles._tokenizer(definition), random.Random(2)
+    signs = "aB1 .,'\"\n\t\r\v  ́İΣéß漢😀-_‍ \x1c\x85'sdmtllrv"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)] + [None, "a<|endoftext|> b"]
+    ids, first = tokenfiles.encode_words(texts_of(pa.array(texts, pa.string())), tokenizer, 2)
+    for text, low, high in zip(texts, first[:-1], first[1:], strict=True):
+        assert list(ids[low:high]) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
