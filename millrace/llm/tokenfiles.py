@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.words import SPACED, Texts, fingerprints, in_slices, split_words
+from millrace.llm.words import SPACED, Texts, Words, fingerprints, in_slices, split_words
 
 BLOCK_BITS = 512
 #: Words whose ids a worker remembers before it starts anew.
@@ -82,13 +82,42 @@ def splits_at_white_space(text: str) -> bool:
     """Whether a tokenizer gives a text the ids of its words, whatever white space parts them."""
     tokenizer = _tokenizer(text)
     alone = [i for word in _PROBE * 2 for i in tokenizer.encode(word, add_special_tokens=False).ids]
-    return all(tokenizer.encode(f"{gap}{gap.join(_PROBE * 2)}{gap}", add_special_tokens=False).ids == alone for gap in (" ", "\n", " \t\r\v\f "))
+    stops = ["ab", ".", "AB", ","]
+    apart = tokenizer.encode("ab. AB,", add_special_tokens=False).ids == [i for w in stops for i in tokenizer.encode(w, add_special_tokens=False).ids]
+    return apart and all(tokenizer.encode(f"{gap}{gap.join(_PROBE * 2)}{gap}", add_special_tokens=False).ids == alone for gap in (" ", "\n", " \t\r\v\f "))
+
+
+def _without_stops(data: np.ndarray, words: Words) -> Words:
+    """Cut off a full stop or comma behind a plain letter: it is a word of its own."""
+    last, before = data[words.ends - 1], data[np.maximum(words.ends - 2, 0)] | 0x20
+    stop = ((last == 0x2E) | (last == 0x2C)) & (words.ends - words.starts > 1) & (before >= 0x61) & (before <= 0x7A)
+    at = np.arange(len(stop)) + np.cumsum(stop) - stop
+    starts, ends = (np.empty(len(stop) + stop.sum(), np.int64) for _ in range(2))
+    starts[at], ends[at] = words.starts, words.ends - stop
+    starts[at[stop] + 1], ends[at[stop] + 1] = words.ends[stop] - 1, words.ends[stop]
+    return Words(starts, ends, words.first + np.append(0, np.cumsum(stop))[words.first])
+
+
+def _marks(data: np.ndarray, words: Words, tokenizer: Tokenizer) -> np.ndarray:
+    """Fingerprints of words, the same for capitals where the tokenizer doesn't tell them apart.
+
+    Added tokens are found before letters are lowered, so words that may hold one keep their case.
+    """
+    if tokenizer.encode("ABZ Az", add_special_tokens=False).ids != tokenizer.encode("abz az", add_special_tokens=False).ids:
+        return fingerprints(data, words.starts, words.ends)
+    marks = fingerprints(data, words.starts, words.ends, lower=True)
+    opening = {token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()}
+    at = np.flatnonzero(np.isin(data, list(opening)))
+    special = np.unique(np.searchsorted(words.starts, at, "right") - 1)
+    special = special[special >= 0]
+    marks[special] = fingerprints(data, words.starts[special], words.ends[special]) ^ np.uint64(1)
+    return marks
 
 
 def encode_words(texts: Texts, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each with its end, and where each text's begin; only new words are encoded."""
-    words = split_words(texts, SPACED)
-    marks, first, back = np.unique(fingerprints(texts.data, words.starts, words.ends), return_index=True, return_inverse=True)
+    words = _without_stops(texts.data, split_words(texts, SPACED))
+    marks, first, back = np.unique(_marks(texts.data, words, tokenizer), return_index=True, return_inverse=True)
     if len(_cache) > CACHE_WORDS:
         _cache.clear()
     keys = marks.tolist()

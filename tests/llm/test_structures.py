@@ -157,7 +157,7 @@ def test_words_are_encoded_as_the_library_encodes_texts():
     assert tokenfiles.splits_at_white_space(definition)
     tokenizer, rng = tokenfiles._tokenizer(definition), random.Random(2)
     signs = "aB1 .,'\"\n\t\r\v  ́İΣéß漢😀-_‍ \x1c\x85'sdmtllrv"
-    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)] + [None, "a<|endoftext|> b"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)] + [None, "a<|endoftext|> b", "<|ENDOFTEXT|>."]
     ids, first = tokenfiles.encode_words(texts_of(pa.array(texts, pa.string())), tokenizer, 2)
     for text, low, high in zip(texts, first[:-1], first[1:], strict=True):
         assert list(ids[low:high]) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
