@@ -25,6 +25,8 @@ RATE = 20.0
 SLOTS = 1 << 20
 #: Rows of a shingle's group that one task compares with the rest of it.
 PART_ROWS = 1000
+#: Bits that tell which texts are needed again; more of them only save work.
+NEEDED_BITS = 1 << 26
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -95,15 +97,47 @@ def sketch(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame
 
 
 def _full_sets(docs: DataFrame, id_col: str, text_col: str, wanted: DataFrame, width: int) -> DataFrame:
+    """node and its shingles for all wanted nodes, and for the few others that share their bits.
+
+    The bits are small enough to send everywhere, so no text is shuffled to find the wanted ones.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(NEEDED_BITS))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    found = wanted.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(flag).alias("bits")).toArrow()
+    needed = np.zeros(NEEDED_BITS // 64, np.int64)
+    needed[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(needed)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in in_slices(batches, "text"):
+        def chosen() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column("place").to_numpy()
+                yield batch.filter(pa.array(sent.value[at // 64] >> (at % 64) & 1 == 1))
+
+        for rows, texts in in_slices(chosen(), "text"):
             shingles, first = shingle_sets(texts, width)
             sets = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    source = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(wanted, "node", "left_semi")
+    source = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).filter("node is not null")
     kind = source.schema["node"].dataType.simpleString()
-    return source.mapInArrow(work, f"node {kind}, shingles binary").dropDuplicates(["node"])
+    return source.withColumn("place", place).mapInArrow(work, f"node {kind}, shingles binary").dropDuplicates(["node"])
+
+
+def _hopeful(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sketches don't rule out. about: node, registers, n."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.array([np.frombuffer(r.as_buffer(), np.uint16) for r in batch.column(c)]) for c in ("regs_a", "regs_b"))
+                value = likely_similarity(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
+                # Five standard errors below the threshold, no true link is lost in practice.
+                slack = 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+                yield batch.select(["a", "b"]).filter(pa.array(value >= percent / 100 - slack))
+
+    known = pairs.join(about.toDF("a", "regs_a", "n_a"), "a").join(about.toDF("b", "regs_b", "n_b"), "b")
+    return known.mapInArrow(judge, pairs.select("a", "b").schema)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,63 +274,38 @@ def near_duplicates(
     are linked with nothing. Rows that repeat an id count as one document; a row with a NULL
     id belongs to its equals' component, or to none (and is kept).
 
-    Equal sets are joined first. Then each band's group is compared with two of its members
-    drawn at random, which joins large groups with few pairs; groups that still span several
-    components draw again until a draw finds no new link. Whatever then shares a band across
-    components is compared in full.
+    Equal sets are joined first. Then each member of a band's group is compared with the group's
+    first and last member in an order that all bands share, which joins large groups with few
+    pairs. Whatever then shares a band across components is compared in full.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "neardup")
-    sketch(docs, id_col, text_col, width).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    sketches = stored(sketch(docs, id_col, text_col, width), "sketches")
     classes = sketches.filter("content is not null").groupBy("content").agg(F.min("id").alias("node"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n"))
-    classes.write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
+    classes = stored(classes, "classes")
     nodes = classes.filter("node is not null").dropDuplicates(["node"])
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", 2 * k * BAND + 1, 2 * BAND)) for k in range(REGISTERS // BAND)])
     members = nodes.select("node", F.explode(bands).alias("band"))
-    crowded = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
-    members.join(crowded, "band").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    sets = _full_sets(docs, id_col, text_col, members.select("node").distinct(), width)
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    order = F.xxhash64("node")
+    groups = members.groupBy("band").agg(F.min_by("node", order).alias("p"), F.max_by("node", order).alias("q")).filter("p <> q")
+    members = stored(members.join(groups, "band"), "members")
+    sets = stored(_full_sets(docs, id_col, text_col, members.select("node"), width), "sets")
     about = nodes.select("node", "registers", "n")
 
-    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.array([np.frombuffer(r.as_buffer(), np.uint16) for r in batch.column(c)]) for c in ("regs_a", "regs_b"))
-                value = likely_similarity(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
-                # Five standard errors below the threshold, no true link is lost in practice.
-                slack = 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
-                yield batch.select(["a", "b"]).filter(pa.array(value >= percent / 100 - slack))
-
-    labels = nodes.select("node", F.col("node").alias("component"))
-    draw = 0
-    while True:
-        here = f"{folder}/draw-{draw}"
-        placed = members.join(labels, "node")
-        order, member = F.xxhash64("node", "band", F.lit(draw)), F.struct("node", "component")
-        pivots = placed.groupBy("band").agg(
-            F.min_by(member, order).alias("p"), F.max_by(member, order).alias("q"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        ).filter("low <> high").select("band", F.explode(F.array("p", "q")).alias("pivot"))
-        apart = placed.join(pivots, "band").filter("component <> pivot.component")
-        pairs = apart.select(F.least("pivot.node", "node").alias("a"), F.greatest("pivot.node", "node").alias("b")).distinct()
-        pairs = pairs.join(about.toDF("a", "regs_a", "n_a"), "a").join(about.toDF("b", "regs_b", "n_b"), "b")
-        pairs = pairs.mapInArrow(hopeful, pairs.select("a", "b").schema)
-        _linked(pairs, sets, percent).write.parquet(f"{here}/links")
-        links = spark.read.parquet(f"{here}/links")
-        if links.isEmpty():
-            break
-        labels = _merge(labels, links, here)
-        draw += 1
-    _in_open_groups(members, labels).write.parquet(f"{folder}/open")
-    left = spark.read.parquet(f"{folder}/open")
-    if not left.isEmpty():
-        _linked(_close_pairs(left, sets, percent, f"{folder}/last"), sets, percent).write.parquet(f"{folder}/last/links")
-        labels = _merge(labels, spark.read.parquet(f"{folder}/last/links"), f"{folder}/last")
+    met = members.select("node", F.explode(F.array("p", "q")).alias("pivot")).filter("node <> pivot")
+    pairs = met.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
+    links = stored(_linked(_hopeful(pairs, about, percent), sets, percent), "first/links")
+    labels = _merge(nodes.select("node", F.col("node").alias("component")), links, f"{folder}/first")
+    left = stored(_in_open_groups(members.select("node", "band"), labels), "open")
+    pairs = _close_pairs(left, sets, percent, f"{folder}/last")
+    links = stored(_linked(_hopeful(pairs, about, percent), sets, percent), "last/links")
+    if not links.isEmpty():
+        labels = _merge(labels, links, f"{folder}/last")
     known = classes.select("content", "node").join(labels, "node").select("content", "component")
     found = sketches.join(known, "content", "left")
     component = F.when(F.col("content").isNull(), F.col("id")).otherwise(F.coalesce("component", "id"))
