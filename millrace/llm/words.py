@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _U64 = np.uint64
 
