@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from millrace.llm.words import SPACED, fingerprints, in_slices, split_words
+from millrace.llm.words import LARGE_SLICE_BYTES, SPACED, fingerprints, in_slices, split_words
 from millrace.session import scratch_path
 
 DISCOUNT = 0.6
@@ -52,7 +52,7 @@ def _tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in in_slices(batches, "text"):
+        for rows, texts in in_slices(batches, "text", LARGE_SLICE_BYTES):
             words = split_words(texts, SPACED)
             marks = fingerprints(texts.data, words.starts, words.ends, lower=True)
             marks = np.insert(marks, words.first[1:], END)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from millrace.llm.words import Texts, fingerprints, in_slices, split_words
+from millrace.llm.words import LARGE_SLICE_BYTES, Texts, fingerprints, in_slices, split_words
 
 #: Frequent words in the broadcast table, at 9 bytes each.
 TABLE_WORDS = 65_536
@@ -95,7 +95,7 @@ def frequent_words(docs: DataFrame, data: bytes, text_col: str) -> tuple[np.ndar
     none = (np.zeros(0, np.uint64), np.zeros(0, np.uint8))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in in_slices(batches, "text"):
+        for _, texts in in_slices(batches, "text", LARGE_SLICE_BYTES):
             words = split_words(texts, _NOT_SPACE)
             marks = fingerprints(texts.data, words.starts, words.ends)
             marks, first, counts = np.unique(marks, return_index=True, return_counts=True)
@@ -128,7 +128,7 @@ def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text", count
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, table = sent.value
-        for rows, texts in in_slices(batches, text_col):
+        for rows, texts in in_slices(batches, text_col, LARGE_SLICE_BYTES):
             counts = count_slice(texts, table, _model(data))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(counts)], [*kept, count_col])
 

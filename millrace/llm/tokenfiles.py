@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from millrace.llm.words import SPACED, Texts, Words, fingerprints, in_slices, split_words
+from millrace.llm.words import LARGE_SLICE_BYTES, SPACED, Texts, Words, fingerprints, in_slices, split_words
 
 BLOCK_BITS = 512
 #: Words whose ids a worker remembers before it starts anew.
@@ -154,7 +154,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_word, tokenizer = splits_at_white_space(sent.value), _tokenizer(sent.value)
-        for segment, (rows, content) in enumerate(in_slices(batches, "text")):
+        for segment, (rows, content) in enumerate(in_slices(batches, "text", LARGE_SLICE_BYTES)):
             if by_word:
                 coded, first = encode_words(content, tokenizer, end_id)
             else:

@@ -15,6 +15,8 @@ import pyarrow as pa
 
 BLOCK = 1 << 20
 SLICE_BYTES = 2 << 20
+#: For operators that store or send something for each slice, so that fewer are better.
+LARGE_SLICE_BYTES = 8 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _U64 = np.uint64
 
