@@ -1,8 +1,8 @@
 """Quality rules on counts, repetition and character n-gram perplexity.
 
 A modified Kneser-Ney model of four characters per language is counted by Spark over all
-texts. Characters fall into 64 classes, so a language has at most 2^24 n-grams however large
-the corpus is; they are kept as sorted arrays of their codes. Texts far below or above the
+texts, every character as it is. An n-gram's code holds its UTF-16 units, so a rare character
+beyond 16 bits counts as two; models are sorted arrays of codes. Texts far below or above the
 usual perplexity of their language are rejected.
 """
 
@@ -24,13 +24,9 @@ ORDER = 4
 BAND = 3.0
 #: The middle half counts as at least this wide, in natural logarithms of perplexity.
 LEAST_WIDTH = 0.1
-# Classes: a-z, A-Z, then space, line break, digit, '.', ',', '!', symbol, other ASCII, and
-# four for the bytes of other characters.
-_CLASS = np.full(256, 59, dtype=np.uint32)
-_CLASS[97:123], _CLASS[65:91] = np.arange(26), np.arange(26, 52)
-for _i, _group in enumerate([b" \t", b"\n\r", b"0123456789", b".", b",", b"!", b"#*$%&|<>"]):
-    _CLASS[list(_group)] = 52 + _i
-_CLASS[128:] = 60 + np.arange(128) % 4
+#: Bits of a character in a code, and how many characters there can be.
+BITS = 16
+ALPHABET = 1 << BITS
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -43,24 +39,48 @@ class Model(NamedTuple):
     backoffs: list[np.ndarray]
 
 
+def characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-16 units of all texts, and each one's text."""
+    data = np.append(texts.data, np.zeros(3, np.uint8))
+    at = np.flatnonzero((texts.data & 0xC0) != 0x80)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(at, texts.offsets)))
+    units = data[at].astype(np.uint32)
+    for more, (least, mask) in enumerate([(0xC0, 0x1F), (0xE0, 0x0F), (0xF0, 0x07)], 1):
+        long = np.flatnonzero(data[at] >= least)
+        units[long] = data[at[long]] & mask
+        for k in range(1, more + 1):
+            units[long] = units[long] << 6 | data[at[long] + k] & 0x3F
+    if (units >= ALPHABET).any():
+        pair = units >= ALPHABET
+        first = np.flatnonzero(pair) + np.arange(pair.sum())
+        units, owner = np.repeat(units, 1 + pair), np.repeat(owner, 1 + pair)
+        units[first] = 0xD800 + (units[first] - ALPHABET >> 10)
+        units[first + 1] = 0xDC00 + (units[first + 1] & 0x3FF)
+    return units, owner
+
+
 def gram_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all n-grams inside texts, and each one's text."""
-    kinds = _CLASS[texts.data]
-    n = max(len(kinds) - ORDER + 1, 0)
-    codes = np.zeros(n, dtype=np.uint32)
+    units, owner = characters(texts)
+    n = max(len(units) - ORDER + 1, 0)
+    codes = np.zeros(n, dtype=np.uint64)
     for k in range(ORDER):
-        codes = codes << np.uint32(6) | kinds[k : k + n]
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(texts.offsets))
+        codes = codes << np.uint64(BITS) | units[k : k + n]
     inside = owner[:n] == owner[ORDER - 1 :] if n else np.zeros(0, bool)
     return codes[inside], owner[:n][inside]
 
 
+def _ending(codes: np.ndarray, order: int) -> np.ndarray:
+    """The last `order` characters of codes."""
+    return codes & np.uint64((1 << BITS * order) - 1)
+
+
 def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Model:
     """Modified Kneser-Ney probabilities from the counts of the longest n-grams."""
-    levels = [(codes.astype(np.int64), counts.astype(float))]
+    levels = [(codes, counts.astype(float))]
     for order in range(ORDER - 1, 0, -1):
         # A shorter n-gram counts the different characters seen before it.
-        short, found = np.unique(levels[0][0] & ((1 << 6 * order) - 1), return_counts=True)
+        short, found = np.unique(_ending(levels[0][0], order), return_counts=True)
         levels.insert(0, (short, found.astype(float)))
     model = Model([], [], [], [])
     lower = None
@@ -69,9 +89,9 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Model:
         y = n[0] / (n[0] + 2 * n[1])
         cuts = np.clip([k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3)], 0.05, [0.95, 1.9, 2.9])
         cut = cuts[np.minimum(seen, 3).astype(int) - 1]
-        contexts, at = np.unique(grams >> 6, return_inverse=True)
+        contexts, at = np.unique(grams >> np.uint64(BITS), return_inverse=True)
         total, spare = np.bincount(at, seen), np.bincount(at, cut)
-        below = lower[np.searchsorted(levels[order - 2][0], grams & ((1 << 6 * (order - 1)) - 1))] if order > 1 else 1 / 64
+        below = lower[np.searchsorted(levels[order - 2][0], _ending(grams, order - 1))] if order > 1 else 1 / ALPHABET
         lower = (seen - cut) / total[at] + spare[at] / total[at] * below
         for part, value in zip(model, (grams, np.log(lower), contexts, np.log(spare / total)), strict=True):
             part.append(value)
@@ -80,17 +100,17 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Model:
 
 def log_probabilities(model: Model, codes: np.ndarray) -> np.ndarray:
     """Log probability of each n-gram's last character, backing off where it is unseen."""
-    out, left, codes = np.zeros(len(codes)), np.arange(len(codes)), codes.astype(np.int64)
+    out, left = np.zeros(len(codes)), np.arange(len(codes))
     for order in range(ORDER, 0, -1):
         grams, contexts = model.codes[order - 1], model.contexts[order - 1]
-        wanted = codes[left] & ((1 << 6 * order) - 1)
+        wanted = _ending(codes[left], order)
         at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
         hit = grams[at] == wanted
         out[left[hit]] += model.logs[order - 1][at[hit]]
-        left, wanted = left[~hit], wanted[~hit] >> 6
+        left, wanted = left[~hit], wanted[~hit] >> np.uint64(BITS)
         at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
         out[left] += np.where(contexts[at] == wanted, model.backoffs[order - 1][at], 0.0)
-    out[left] -= np.log(64)
+    out[left] -= np.log(ALPHABET)
     return out
 
 
@@ -130,18 +150,22 @@ def train(docs: DataFrame, text_col: str, lang_col: str) -> dict[str | None, Mod
         for rows, texts in in_slices(batches, "text", LARGE_SLICE_BYTES):
             codes, owner = gram_codes(texts)
             langs = rows.column("lang").dictionary_encode("encode")
-            kind = langs.indices.to_numpy().astype(np.int64)
-            keys, counts = np.unique(kind[owner] << 32 | codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["lang", "code", "n"]
-            )
+            kind = langs.indices.to_numpy()[owner]
+            for number, lang in enumerate(langs.dictionary):
+                keys, counts = np.unique(codes[kind == number], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(keys)), pa.array(keys.view(np.int64)), pa.array(counts)], ["lang", "code", "n"]
+                )
 
     chosen = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     counted = chosen.mapInArrow(work, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    table = counted.orderBy("lang", "code").toArrow()
-    langs, codes, counts = table["lang"].to_pylist(), table["code"].to_numpy(), table["n"].to_numpy()
-    begins = [i for i in range(len(langs)) if not i or langs[i] != langs[i - 1]] + [len(langs)]
-    return {langs[a]: kneser_ney(codes[a:b], counts[a:b]) for a, b in zip(begins[:-1], begins[1:], strict=True)}
+    table = counted.toArrow()
+    langs = table["lang"].combine_chunks().dictionary_encode("encode")
+    kind, codes, counts = langs.indices.to_numpy(), table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.lexsort((codes, kind))
+    ends = np.searchsorted(kind[order], np.arange(len(langs.dictionary) + 1))
+    parts = [order[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return {lang: kneser_ney(codes[at], counts[at]) for lang, at in zip(langs.dictionary.to_pylist(), parts, strict=True)}
 
 
 def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -257,11 +257,20 @@ def test_character_model_is_a_distribution():
     data = np.frombuffer(text.encode(), np.uint8)
     codes, _ = perplexity.gram_codes(Texts(data, np.array([0, len(data)])))
     model = perplexity.kneser_ney(*np.unique(codes, return_counts=True))
-    for context in (codes[0] >> 6, 63 << 12 | 5 << 6 | 9):
-        following = (np.uint32(context) << np.uint32(6)) | np.arange(64, dtype=np.uint32)
+    for context in (int(codes[0]) >> 16, 63 << 32 | 5 << 16 | 9):
+        following = np.uint64(context << 16) | np.arange(1 << 16, dtype=np.uint64)
         assert np.exp(perplexity.log_probabilities(model, following)).sum() == pytest.approx(1)
 
 
+def test_character_model_tells_all_characters_apart():
+    texts = ["abc1", "abc2", "при вет", "漢字仮名", "a😀b😁", "", "é"]
+    data = [t.encode() for t in texts]
+    codes, owner = perplexity.gram_codes(Texts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])))
+    units = [np.frombuffer(t.encode("utf-16-le"), np.uint16).tolist() for t in texts]
+    expected = [(i, sum(c << 16 * (3 - k) for k, c in enumerate(u[j : j + 4]))) for i, u in enumerate(units) for j in range(len(u) - 3)]
+    assert list(zip(owner.tolist(), codes.tolist(), strict=True)) == expected
+
+
 def test_rules_reject_unusual_text(spark):
     # Made-up prose of common syllables, and one text of characters that never follow one another so.
     rng = np.random.default_rng(2)
@@ -273,6 +282,16 @@ def test_rules_reject_unusual_text(spark):
     assert perplexity.judge(docs.limit(0)).isEmpty()
 
 
+def test_rules_know_the_characters_of_every_script(spark):
+    # Made-up words of one script, and one text of the same shape in other letters of that script.
+    rng = np.random.default_rng(3)
+    prose = [" ".join("".join(rng.choice(["та", "ри", "но", "мел"], 3)) for _ in range(200)) for _ in range(40)]
+    noise = " ".join("".join(rng.choice(list("щъэюфц"), 6)) for _ in range(200))
+    docs = spark.createDataFrame([(t, "ru") for t in [*prose, noise]], "text string, lang string")
+    kept = {r.text: r.kept for r in perplexity.judge(docs).collect()}
+    assert all(kept[t] for t in prose) and not kept[noise]
+
+
 def test_main_text_of_pages(spark):
     article = "<nav>Menu</nav><article><h1>A &amp;  B</h1><p><b>One<br>two.<p>Three<script>x</script></p><aside>Ad</aside></article><footer>f</footer>"
     pages = [("http://a.example/1", article), ("http://a.example/2", None), (None, "")]
