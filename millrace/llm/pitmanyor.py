@@ -4,7 +4,9 @@ Every pair of preceding words is a restaurant. Its tables are customers of the r
 the nearer word alone, whose tables are customers of one root, so rare contexts borrow from
 shorter ones. All restaurants are Spark rows of a context, a word, its customers and tables.
 A Gibbs sweep seats the customers of every row anew, given the tables before the sweep, so
-rows are sampled side by side. Predictive probabilities are averaged over several sweeps.
+rows are sampled side by side. A customer who is alone with a dish always has one table, so
+sweeps only visit the word triples seen more than once. Predictive probabilities are averaged
+over several sweeps.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from millrace.llm.words import LARGE_SLICE_BYTES, SPACED, fingerprints, in_slices, split_words
 from millrace.session import scratch_path
@@ -119,33 +121,57 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     learnt = _tokens(docs.filter(learn), id_col, text_col).select(*_GRAM, F.lit(1).cast("long").alias("n"))
     others = _tokens(docs.filter(~F.coalesce(learn, F.lit(False))), id_col, text_col).select(*_GRAM, F.lit(0).cast("long").alias("n"))
     one = F.least("customers", F.lit(1)).cast("long")
-    grams = learnt.union(others).groupBy(*_GRAM).agg(F.sum("n").alias("customers"))
-    grams = stored(grams.withColumn("tables", one).withColumn("score", F.lit(0.0)), "grams-0")
-    pairs = grams.groupBy("before", "word").agg(F.sum("tables").alias("customers"), F.sum("customers").alias("seen"))
-    pairs = stored(pairs.withColumn("tables", one), "pairs-0")
+    none = F.array().cast("array<double>")
+    alone = F.count_if(F.col("customers") == 1)
+    room = Window.partitionBy("earlier", "before")
+    grams = stored(learnt.union(others).groupBy(*_GRAM).agg(F.sum("n").alias("customers")), "grams")
+    # `taken` and `shared`: the tables of the triple and of its whole context in each sample.
+    again = grams.withColumn("alone", alone.over(room)).filter("customers > 1")
+    again = stored(again.withColumns({"tables": one, "taken": none, "shared": none}), "again-0")
+    pairs = grams.groupBy("before", "word").agg(
+        alone.alias("alone"), F.count_if(F.col("customers") > 0).alias("customers"), F.sum("customers").alias("seen"))
+    pairs = stored(pairs.withColumns({"tables": one, "chances": none}), "pairs-0")
     words = pairs.groupBy("word").agg(F.sum("tables").alias("customers"), F.sum("seen").alias("seen"))
     words = stored(words.withColumn("tables", one), "words-0")
+    pairs = pairs.drop("seen")
     sums = words.agg(F.sum("seen"), F.count(F.when(F.col("seen") > 0, 1))).first()
     total, known = sums[0] or 0, sums[1]
     for number in range(BURN_IN + SAMPLES):
         guests, taken = (x or 0 for x in words.agg(F.sum("customers"), F.sum("tables")).first())
         pull = (STRENGTH + DISCOUNT * taken) / (known + 1)
         parent = (F.col("customers") - DISCOUNT * F.col("tables") + pull) / F.lit(STRENGTH + guests)
-        near = _served(pairs.drop("seen"), ["before"], words.select("word", "seen", parent.alias("parent")))
-        near = near.select("before", "word", "seen", F.col("pull").alias("near_pull"), F.col("chance").alias("parent"))
-        far = _served(grams.select(*_GRAM, "customers", "tables", "score"), ["earlier", "before"], near)
+        near = _served(pairs, ["before"], words.select("word", parent.alias("parent")))
+        all_tables = F.col("alone") + F.sum("tables").over(room)
+        far = again.withColumn("all", all_tables)
         if number >= BURN_IN:
-            far = far.withColumn("score", F.col("score") + F.col("chance") / SAMPLES)
-        grams = stored(_seated(far.drop("chance"), number), f"grams-{number + 1}")
+            near = near.withColumn("chances", F.array_append("chances", F.col("chance")))
+            far = far.withColumns({
+                "taken": F.array_append("taken", F.col("tables").cast("double")),
+                "shared": F.array_append("shared", F.col("all").cast("double")),
+            })
         if number == BURN_IN + SAMPLES - 1:
             break
-        pairs = grams.groupBy("before", "word").agg(
-            F.sum("tables").alias("customers"), F.first("near_pull").alias("pull"), F.first("seen").alias("seen"))
-        pairs = stored(_seated(pairs, number), f"pairs-{number + 1}")
-        words = pairs.groupBy("word").agg(F.sum("tables").alias("customers"), F.first("seen").alias("seen"))
-        words = stored(_seated(words.withColumn("pull", F.lit(pull)), number), f"words-{number + 1}")
+        far = far.join(near.select("before", "word", "chance"), ["before", "word"])
+        far = far.withColumn("pull", (F.lit(STRENGTH) + DISCOUNT * F.col("all")) * F.col("chance")).drop("all", "chance")
+        again = stored(_seated(far, number).drop("pull"), f"again-{number + 1}")
+        more = again.groupBy("before", "word").agg(F.sum("tables").alias("more"))
+        near = near.drop("chance").join(more, ["before", "word"], "left")
+        near = near.withColumn("customers", F.col("alone") + F.coalesce("more", F.lit(0))).drop("more")
+        pairs = stored(_seated(near, number).drop("pull"), f"pairs-{number + 1}")
+        words = pairs.groupBy("word").agg(F.sum("tables").alias("customers")).join(words.select("word", "seen"), "word")
+        words = stored(_seated(words.withColumn("pull", F.lit(pull)), number).drop("pull"), f"words-{number + 1}")
+    once = grams.filter("customers < 2").withColumns({"taken": F.lit(None).cast("array<double>"), "shared": F.lit(None).cast("array<double>")})
+    served = once.unionByName(far.select(once.columns)).select(
+        *_GRAM, "customers", "taken", F.sum("customers").over(room).alias("guests"),
+        alone.over(room).alias("alone"), F.max("shared").over(room).alias("shared"))
+    served = served.join(near.select("before", "word", "chances"), ["before", "word"]).join(words.select("word", "seen"), "word")
+    score = F.lit(0.0)
+    for k in range(SAMPLES):
+        tables, all_tables = F.coalesce(F.col("taken")[k], one), F.coalesce(F.col("shared")[k], F.col("alone"))
+        score += F.col("customers") - DISCOUNT * tables + (F.lit(STRENGTH) + DISCOUNT * all_tables) * F.col("chances")[k]
+    score = score / SAMPLES / (F.col("guests") + STRENGTH)
     base = (F.col("seen") + 0.1) / F.lit(total + 0.1 * (known + 1))
-    model = grams.select(*_GRAM, "seen", F.log10(base).alias("base"), F.log10("score").alias("chance"))
+    model = served.select(*_GRAM, "seen", F.log10(base).alias("base"), F.log10(score).alias("chance"))
     return (
         _tokens(docs, id_col, text_col).join(model, _GRAM).groupBy("row")
         .agg(

@@ -360,6 +360,17 @@ def test_likelihood_depends_on_the_two_words_before(spark):
     assert found[40] > found[41] + 0.5 and found[43] > found[42] + 0.5
 
 
+def test_likelihood_stores_word_triples_once(spark, monkeypatch, tmp_path):
+    # Made-up texts: most word triples are seen once, and only the others are sampled again.
+    monkeypatch.setattr(pitmanyor, "scratch_path", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame([(i, f"a b {i} c{i} d{i} a b a b") for i in range(30)], "doc_id int, text string")
+    assert pitmanyor.score_texts(docs, F.lit(True)).filter("score < 0").count() == 30
+    stored = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
+    once = sum(rows.filter("customers = 1").count() for rows in stored if "earlier" in rows.columns)
+    # Five triples of each text hold its number or a word made of it.
+    assert once == 30 * 5
+
+
 def test_pipeline_drops_rows_whatever_their_ids(spark):
     folder = data_dir("sf0.001")
     passage = max((r.text for r in read_table(spark, folder, "benchmark").collect()), key=len)
