@@ -27,8 +27,8 @@ def shard_of(key, shards: int):
 
 def _shuffled_buckets(
     docs: DataFrame, shards: int, id_col: str, size_col: str | None, text_col: str, seed: int, bucket_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Rows with shard, bucket and their random place in it, and the slot each bucket starts at."""
+) -> tuple[DataFrame, DataFrame, int]:
+    """Rows with shard, bucket and their random place in it; the same without place; the number of buckets."""
     kept = _kept(docs)
     size = F.col(size_col) if size_col else F.octet_length(F.col(text_col))
     total = docs.agg(F.sum(F.coalesce(size, F.lit(0)) + 64)).first()[0] or 0
@@ -48,18 +48,19 @@ def _shuffled_buckets(
         return rows.take(pa.array(order)).drop_columns(["mark"]).append_column("place", place)
 
     schema = placed.drop("mark").schema.add("place", "long")
-    starts = _starts(placed)
-    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema), F.broadcast(starts) if buckets * shards < 100_000 else starts
+    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema), placed, buckets * shards
 
 
 def _kept(docs: DataFrame) -> list[str]:
     return [c for c in docs.columns if c not in ("shard", "slot")]
 
 
-def _starts(rows: DataFrame) -> DataFrame:
+def _starts(rows: DataFrame, buckets: int) -> DataFrame:
+    """The slot each bucket starts at; sent to the rows, unless very many, so that no text is shuffled for it."""
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    return sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    starts = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return F.broadcast(starts) if buckets < 100_000 else starts
 
 
 def shuffle_into_shards(
@@ -78,8 +79,8 @@ def shuffle_into_shards(
     `size_col` names a column of row sizes in bytes; without it, the text is measured. The
     same rows and seed give the same result.
     """
-    shuffled, starts = _shuffled_buckets(docs, shards, id_col, size_col, text_col, seed, bucket_bytes)
-    return shuffled.join(starts, ["shard", "bucket"]).select(
+    shuffled, placed, buckets = _shuffled_buckets(docs, shards, id_col, size_col, text_col, seed, bucket_bytes)
+    return shuffled.join(_starts(placed, buckets), ["shard", "bucket"]).select(
         *carried(_kept(docs))[1], "shard", (F.col("start") + F.col("place")).alias("slot")
     )
 
@@ -98,11 +99,11 @@ def store_shards(
     `path` is a new folder that all executors share. Returns the stored rows with shard and
     slot as shuffle_into_shards gives them; the slot follows from a row's position in its file.
     """
-    shuffled, _ = _shuffled_buckets(docs, shards, id_col, None, text_col, seed, bucket_bytes)
+    shuffled, _, buckets = _shuffled_buckets(docs, shards, id_col, None, text_col, seed, bucket_bytes)
     ordered = shuffled.sortWithinPartitions("shard", "bucket", "place").drop("place")
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("shard", "bucket").parquet(path)
     stored = docs.sparkSession.read.schema(ordered.schema).parquet(path)
     placed = stored.withColumn("place", F.col("_metadata.row_index"))
-    return placed.join(_starts(stored), ["shard", "bucket"]).select(
+    return placed.join(_starts(stored, buckets), ["shard", "bucket"]).select(
         *carried(_kept(docs))[1], "shard", (F.col("start") + F.col("place")).alias("slot")
     )

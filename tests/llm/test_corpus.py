@@ -151,6 +151,18 @@ def test_whole_documents_are_stored_in_slot_order(spark, odd, scratch_dir):
     assert Counter(stored.collect()) == Counter(expected.collect())
 
 
+def test_stored_documents_are_not_shuffled_again(spark, odd, scratch_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        stored = sharding.store_shards(odd, f"{scratch_dir}/shards", 3)
+        plan = stored._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_mix_meets_targets(spark):
     rows = queries.mixed_documents(spark, data_dir("sf0.01")).collect()
     per_source = defaultdict(lambda: [0, 0, 0.0, 0])
