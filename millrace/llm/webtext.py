@@ -8,12 +8,13 @@ class, unless they hold the article.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.session import scratch_path
 
@@ -156,43 +157,52 @@ def _surroundings(blocks: list[dict]) -> list[dict]:
     return [{"mark": mark, "around": (total - value) % 2**64 - 2**63} for mark, value in inside.items()]
 
 
+def _parsed(pages: DataFrame, html_col: str, name: str, kind: str, result: Callable[[list[dict]], list[dict]]) -> DataFrame:
+    """`pages` with `result` of each page's blocks in column `name` instead of the html."""
+    others = [c for c in pages.columns if c != html_col]
+    schema = pages.select(*others).schema.add(name, _type(kind))
+    arrow_kind = to_arrow_type(schema[name].dataType)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([result(page_blocks(h.as_py())) for h in batch.column(html_col)], arrow_kind)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), found], [*others, name])
+
+    return pages.mapInArrow(work, schema)
+
+
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "main_text") -> DataFrame:
     """`pages` without the html column and with the main text, one line per block.
 
     White space in a block, line breaks included, becomes one space. A page without text,
     NULL html included, gives an empty string. Pages with a NULL url form one host. Repeated
     rows are kept. Columns named like the text column are replaced.
+
+    Pages are parsed twice, first for their subtrees and then for their text, so that no text
+    is stored in between.
     """
     spark = pages.sparkSession
     path = scratch_path(spark, "webtext")
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
-    block = "array<struct<text:string,marks:array<bigint>>>"
-    kind = pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))
-    subtree = "array<struct<mark:bigint,around:bigint>>"
-    subtree_kind = pa.list_(pa.struct([("mark", pa.int64()), ("around", pa.int64())]))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = [page_blocks(h.as_py()) for h in batch.column(html_col)]
-            subtrees = pa.array([_surroundings(b) for b in blocks], subtree_kind)
-            columns = [*(batch.column(c) for c in kept), pa.array(blocks, kind), subtrees]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, "page_blocks", "page_subtrees"])
-
-    parsed = pages.select(*kept, html_col).mapInArrow(work, pages.select(*kept).schema.add("page_blocks", _type(block)).add("page_subtrees", _type(subtree)))
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    parsed.withColumns({"page_host": host, "page_row": F.monotonically_increasing_id()}).write.parquet(path)
-    parsed = spark.read.parquet(path)
+    keyed = pages.select(*kept, html_col).withColumns({"page_host": host, "page_key": F.xxhash64(html_col)})
     # Stored versions of one address, and one text under several addresses, are one page.
-    address = F.when(F.col(url_col).isNull(), F.col("page_row")).otherwise(F.xxhash64(url_col))
-    subtrees = parsed.select("page_host", "page_row", address.alias("address"), F.inline("page_subtrees"))
-    pages = F.least(F.count_distinct("address"), F.count_distinct("around"))
-    found = subtrees.groupBy("page_host", "mark").agg(pages.alias("found"))
+    address = F.when(F.col(url_col).isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64(url_col))
+    hashed = keyed.select("page_host", "page_key", address.alias("address"), html_col)
+    _parsed(hashed, html_col, "page_subtrees", "array<struct<mark:bigint,around:bigint>>", _surroundings).write.parquet(f"{path}/subtrees")
+    subtrees = spark.read.parquet(f"{path}/subtrees").select("page_host", "page_key", "address", F.inline("page_subtrees"))
+    different = F.least(F.count_distinct("address"), F.count_distinct("around"))
+    found = subtrees.groupBy("page_host", "mark").agg(different.alias("found"))
     hosts = found.filter("mark is null").select("page_host", F.greatest(F.lit(2), F.least(F.lit(MIN_PAGES), "found")).alias("enough"))
     template = found.filter("mark is not null").join(hosts, "page_host").filter("found >= enough").select("page_host", "mark")
-    marks = subtrees.filter("mark is not null").select("page_host", "page_row", "mark")
-    gone = marks.join(template, ["page_host", "mark"]).groupBy("page_row").agg(F.collect_list("mark").alias("gone"))
+    marks = subtrees.filter("mark is not null").select("page_host", "page_key", "mark")
+    gone = marks.join(template, ["page_host", "mark"]).groupBy("page_host", "page_key").agg(F.collect_set("mark").alias("gone"))
+    # Stored, its size is known, and Spark sends it to the pages if it is small.
+    gone.write.parquet(f"{path}/gone")
+    gone = spark.read.parquet(f"{path}/gone")
+    blocks = _parsed(keyed, html_col, "page_blocks", "array<struct<text:string,marks:array<bigint>>>", list)
     left = F.filter("page_blocks", lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b["marks"], F.col("gone")))
-    return parsed.join(gone, "page_row", "left").select(*kept, F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias(text_col))
+    return blocks.join(gone, ["page_host", "page_key"], "left").select(*kept, F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias(text_col))
 
 
 def _type(text: str):

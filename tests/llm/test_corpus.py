@@ -315,6 +315,17 @@ def test_main_text_of_pages(spark):
     assert [found[f"http://b.example/{i}"] for i in range(8)] == [f"Story {i}" for i in range(8)]
 
 
+def test_page_texts_are_not_stored_in_between(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(webtext, "scratch_path", lambda *_: str(tmp_path / "kept"))
+    # Made-up pages of random words, which can't be compressed much.
+    rng = np.random.default_rng(3)
+    stories = [" ".join(rng.bytes(4).hex() for _ in range(2000)) for _ in range(40)]
+    pages = [(f"http://a.example/{i}", f"<div><div>Our shop</div><div>{story}</div></div>") for i, story in enumerate(stories)]
+    found = webtext.extract_text(spark.createDataFrame(pages, "url string, html string"))
+    assert {r.url: r.main_text for r in found.collect()} == {url: story for (url, _), story in zip(pages, stories, strict=True)}
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < sum(map(len, stories)) / 10
+
+
 def test_names_never_silence_the_article():
     def text(html):
         return [block["text"] for block in webtext.page_blocks(html)]
