@@ -23,6 +23,8 @@ BASE = 1.001
 RATE = 20.0
 #: Counters for how common shingles are; more of them only save comparisons.
 SLOTS = 1 << 20
+#: Members of a group's largest component that the others are compared with before the full search.
+DRAWN = 8
 #: Rows of a shingle's group that one task compares with the rest of it.
 PART_ROWS = 1000
 #: Bits that tell which texts are needed again; more of them only save work.
@@ -124,16 +126,18 @@ def _full_sets(docs: DataFrame, id_col: str, text_col: str, wanted: DataFrame, w
     return source.withColumn("place", place).mapInArrow(work, f"node {kind}, shingles binary").dropDuplicates(["node"])
 
 
-def _hopeful(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their sketches don't rule out. about: node, registers, n."""
+def _hopeful(pairs: DataFrame, about: DataFrame, percent: int, errors: int = 5) -> DataFrame:
+    """The pairs whose sketches put them at most `errors` standard errors below the threshold.
+
+    At five, no true link is lost in practice. about: node, registers, n.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.array([np.frombuffer(r.as_buffer(), np.uint16) for r in batch.column(c)]) for c in ("regs_a", "regs_b"))
                 value = likely_similarity(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy())
-                # Five standard errors below the threshold, no true link is lost in practice.
-                slack = 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+                slack = errors * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
                 yield batch.select(["a", "b"]).filter(pa.array(value >= percent / 100 - slack))
 
     known = pairs.join(about.toDF("a", "regs_a", "n_a"), "a").join(about.toDF("b", "regs_b", "n_b"), "b")
@@ -184,11 +188,27 @@ def _merge(labels: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels")
 
 
-def _in_open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """node and component of all members of bands that still span several components."""
+def _open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """node, component and band of all members of bands that still span several components."""
     placed = members.join(labels, "node")
     spans = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(spans.filter("low <> high").select("band"), "band").select("node", "component").distinct()
+    return placed.join(spans.filter("low <> high").select("band"), "band").select("node", "component", "band")
+
+
+def _drawn_pairs(members: DataFrame) -> DataFrame:
+    """Members outside their group's largest component, each with up to DRAWN from inside it.
+
+    Every band draws others. members: node, component, band.
+    """
+    sizes = members.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main")).filter("main.size > 2")
+    placed = members.join(largest.select("band", F.col("main.component").alias("main")), "band")
+    part = F.pmod(F.xxhash64("node"), F.lit(DRAWN)).alias("part")
+    drawn = placed.filter("component = main").groupBy("band", part).agg(F.min_by("node", F.xxhash64("node", "band")).alias("other"))
+    # Linked sets share nine bands on average, and less than three in one case of 500.
+    near = placed.filter("component <> main").groupBy("node", "main").agg(F.collect_list("band").alias("bands")).filter(F.size("bands") > 2)
+    met = near.select("node", F.explode("bands").alias("band")).join(drawn, "band")
+    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def _holders(sets: DataFrame) -> np.ndarray:
@@ -276,7 +296,8 @@ def near_duplicates(
 
     Equal sets are joined first. Then each member of a band's group is compared with the group's
     first and last member in an order that all bands share, which joins large groups with few
-    pairs. Whatever then shares a band across components is compared in full.
+    pairs. Members left outside a group's largest component are compared with some drawn from it,
+    since most have many links there. Whatever then shares a band across components is compared in full.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "neardup")
@@ -301,8 +322,12 @@ def near_duplicates(
     pairs = met.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
     links = stored(_linked(_hopeful(pairs, about, percent), sets, percent), "first/links")
     labels = _merge(nodes.select("node", F.col("node").alias("component")), links, f"{folder}/first")
-    left = stored(_in_open_groups(members.select("node", "band"), labels), "open")
-    pairs = _close_pairs(left, sets, percent, f"{folder}/last")
+    left = stored(_open_groups(members.select("node", "band"), labels), "open")
+    links = stored(_linked(_hopeful(_drawn_pairs(left), about, percent, errors=1), sets, percent), "drawn/links")
+    if not links.isEmpty():
+        labels = _merge(labels, links, f"{folder}/drawn")
+        left = stored(_open_groups(left.select("node", "band"), labels), "still-open")
+    pairs = _close_pairs(left.select("node", "component").distinct(), sets, percent, f"{folder}/last")
     links = stored(_linked(_hopeful(pairs, about, percent), sets, percent), "last/links")
     if not links.isEmpty():
         labels = _merge(labels, links, f"{folder}/last")

@@ -122,6 +122,29 @@ def test_near_duplicates_are_found_among_many_alike(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 200 if i % 200 < 40 else i for i, _ in rows}
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    # Made up for this test: copies of one passage with up to three words changed. Those with three
+    # changes are linked with every twentieth text only, those with one.
+    rng, passage = np.random.default_rng(5), [f"p{i}" for i in range(150)]
+    rows = []
+    for i in range(800):
+        words, changes = passage.copy(), {0: 1, 1: 3, 2: 3}.get(i % 20, 2)
+        for at in rng.choice(25, changes, replace=False) + 25 * (changes == 3):
+            words[3 * at + 1] = f"c{i}x{at}"
+        rows.append((i, " ".join(words)))
+    compared, search = [], neardup._close_pairs
+
+    def counted(*args):
+        pairs = search(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(neardup, "_close_pairs", counted)
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert compared[0] < 10 * len(rows)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = [(r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(odd).collect()]
     assert len(found) == len(ODD)
