@@ -8,12 +8,12 @@ phrase's other words, shifted by their offsets, confirm or refuse it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.llm.words import ALPHANUMERIC, fingerprints, in_slices, split_words, texts_of
 
@@ -32,6 +32,21 @@ class Phrases(NamedTuple):
     items: list[str | None]
 
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index id and text of documents, slice by slice."""
+    for rows, texts in in_slices(batches, "text"):
+        words = split_words(texts, ALPHANUMERIC)
+        marks = fingerprints(texts.data, words.starts, words.ends, lower=True)
+        order = np.argsort(marks, kind="stable")
+        terms, counts = np.unique(marks[order], return_counts=True)
+        arrays = (words.first.astype("<i8"), terms, np.cumsum(counts, dtype="<i8"), order.astype("<u4"))
+        ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("id"))
+        yield pa.RecordBatch.from_arrays(
+            [ids, *(pa.array([a.tobytes()], pa.binary()) for a in arrays)],
+            ["ids", "first", "terms", "ends", "postings"],
+        )
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Positional inverted index of all words, one row per slice of documents.
 
@@ -42,22 +57,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     The result may be stored and searched many times.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in in_slices(batches, "text"):
-            words = split_words(texts, ALPHANUMERIC)
-            marks = fingerprints(texts.data, words.starts, words.ends, lower=True)
-            order = np.argsort(marks, kind="stable")
-            terms, counts = np.unique(marks[order], return_counts=True)
-            arrays = (words.first.astype("<i8"), terms, np.cumsum(counts, dtype="<i8"), order.astype("<u4"))
-            ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("id"))
-            yield pa.RecordBatch.from_arrays(
-                [ids, *(pa.array([a.tobytes()], pa.binary()) for a in arrays)],
-                ["ids", "first", "terms", "ends", "postings"],
-            )
-
     schema = f"ids array<{kind}>, first binary, terms binary, ends binary, postings binary"
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(index, schema)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_index, schema)
 
 
 def cut_phrases(items: list[str | None], texts: pa.Array, width: int = WINDOW_WORDS) -> Phrases:
@@ -138,14 +139,9 @@ def _spans(text, item, start, end) -> tuple[np.ndarray, ...]:
     return text[at], item[at], start[at], (reach - lift)[last]
 
 
-def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
-    """Per indexed document: id, n_words and its matches with the phrases.
-
-    A match is a span of word positions covered by one item's phrases: exact where the words
-    follow one another, not exact where up to `slack` other words stand between them.
-    """
-    kind = index.schema["ids"].dataType.elementType.simpleString()
-    sent = index.sparkSession.sparkContext.broadcast(phrases)
+def _finder(spark: SparkSession, phrases: Phrases, slack: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that looks the phrases up in slices of an index."""
+    sent = spark.sparkContext.broadcast(phrases)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +179,28 @@ def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
                     ["id", "n_words", "matches"],
                 )
 
-    return index.mapInArrow(find, f"id {kind}, n_words long, matches {MATCHES}")
+    return find
+
+
+def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
+    """Per indexed document: id, n_words and its matches with the phrases.
+
+    A match is a span of word positions covered by one item's phrases: exact where the words
+    follow one another, not exact where up to `slack` other words stand between them.
+    """
+    kind = index.schema["ids"].dataType.elementType.simpleString()
+    return index.mapInArrow(_finder(index.sparkSession, phrases, slack), f"id {kind}, n_words long, matches {MATCHES}")
+
+
+def _search_texts(docs: DataFrame, phrases: Phrases, slack: int, id_col: str, text_col: str) -> DataFrame:
+    """`search` in an index that isn't stored: each slice is searched where it is indexed.
+
+    In two steps, every task would keep two Python workers and send the index between them.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+    find = _finder(docs.sparkSession, phrases, slack)
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return source.mapInArrow(lambda batches: find(_index(batches)), f"id {kind}, n_words long, matches {MATCHES}")
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Phrases]:
@@ -219,8 +236,7 @@ def find_contamination(
     Texts without words, NULL included, are never contaminated; repeated rows are judged
     one by one; an empty benchmark hits nothing.
     """
-    index = build_index(docs, id_col, text_col)
-    parts = [search(index, block, slack) for block in _blocks(benchmark, item_col, item_text_col)]
+    parts = [_search_texts(docs, block, slack, id_col, text_col) for block in _blocks(benchmark, item_col, item_text_col)]
     found = parts[0]
     if len(parts) > 1:
         numbered = [p.withColumn("row", F.monotonically_increasing_id()) for p in parts]

@@ -318,17 +318,22 @@ def near_duplicates(
     sets = stored(_full_sets(docs, id_col, text_col, members.select("node"), width), "sets")
     about = nodes.select("node", "registers", "n")
 
+    def confirmed(pairs: DataFrame, name: str, errors: int = 5) -> DataFrame:
+        # Stored in between, so that no task keeps a Python worker for each of the two tests.
+        likely = stored(_hopeful(pairs, about, percent, errors), f"{name}/likely")
+        return stored(_linked(likely, sets, percent), f"{name}/links")
+
     met = members.select("node", F.explode(F.array("p", "q")).alias("pivot")).filter("node <> pivot")
     pairs = met.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
-    links = stored(_linked(_hopeful(pairs, about, percent), sets, percent), "first/links")
+    links = confirmed(pairs, "first")
     labels = _merge(nodes.select("node", F.col("node").alias("component")), links, f"{folder}/first")
     left = stored(_open_groups(members.select("node", "band"), labels), "open")
-    links = stored(_linked(_hopeful(_drawn_pairs(left), about, percent, errors=1), sets, percent), "drawn/links")
+    links = confirmed(_drawn_pairs(left), "drawn", errors=1)
     if not links.isEmpty():
         labels = _merge(labels, links, f"{folder}/drawn")
         left = stored(_open_groups(left.select("node", "band"), labels), "still-open")
     pairs = _close_pairs(left.select("node", "component").distinct(), sets, percent, f"{folder}/last")
-    links = stored(_linked(_hopeful(pairs, about, percent), sets, percent), "last/links")
+    links = confirmed(pairs, "last")
     if not links.isEmpty():
         labels = _merge(labels, links, f"{folder}/last")
     known = classes.select("content", "node").join(labels, "node").select("content", "component")

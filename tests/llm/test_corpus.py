@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -84,6 +85,15 @@ def test_contamination_equals_brute_force(spark, texts):
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_a_stored_index_gives_the_same_matches(spark, odd, tmp_path):
+    decontaminate.build_index(odd).write.parquet(str(tmp_path / "index"))
+    phrases = decontaminate.cut_phrases(["a", "b"], pa.array([WORDS, "one"]))
+    found = decontaminate.search(spark.read.parquet(str(tmp_path / "index")), phrases)
+    benchmark = spark.createDataFrame([("a", WORDS), ("b", "one")], "item_id string, text string")
+    whole = decontaminate.find_contamination(odd, benchmark, slack=0).select("doc_id", "n_words", "matches")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, whole.collect())))
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     sets = {}
     for key, text in texts.items():
@@ -145,6 +155,21 @@ def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
     assert compared[0] < 10 * len(rows)
 
 
+def test_one_python_worker_serves_a_task(odd, monkeypatch):
+    plans, check = [], neardup._linked
+
+    def planned(*args):
+        found = check(*args)
+        plans.append(found)
+        return found
+
+    monkeypatch.setattr(neardup, "_linked", planned)
+    neardup.near_duplicates(odd)
+    assert len(plans) > 1
+    plans.append(decontaminate.find_contamination(odd, odd, item_col="doc_id"))
+    assert [p._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") for p in plans] == [1] * len(plans)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = [(r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(odd).collect()]
     assert len(found) == len(ODD)
