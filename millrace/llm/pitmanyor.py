@@ -2,34 +2,40 @@
 
 Every pair of preceding words is a restaurant. Its tables are customers of the restaurant of
 the nearer word alone, whose tables are customers of one root, so rare contexts borrow from
-shorter ones. All restaurants are Spark rows of a context, a word, its customers and tables.
-A Gibbs sweep seats the customers of every row anew, given the tables before the sweep, so
-rows are sampled side by side. A customer who is alone with a dish always has one table, so
-sweeps only visit the word triples seen more than once. Predictive probabilities are averaged
-over several sweeps.
+shorter ones. All word triples with the same middle word are sent to one group, packed, so a
+group holds whole restaurants of both kinds and samples them in memory; only sums per word go
+to the root. A first pass seats everyone under a root estimated in each group and gives the
+root its customers. The second samples under that root and averages the probabilities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F
 
-from millrace.llm.words import LARGE_SLICE_BYTES, SPACED, fingerprints, in_slices, split_words
+from millrace.llm.words import LARGE_SLICE_BYTES, SPACED, Texts, fingerprints, in_slices, mix, split_words
 from millrace.session import scratch_path
 
 DISCOUNT = 0.6
 STRENGTH = 5.0
 BURN_IN = 2
 SAMPLES = 3
+#: Tokens of a group. A word with more followers has several restaurants, by the word before it.
+GROUP_TOKENS = 2_000_000
+#: How many frequent words are sent as two bytes instead of eight.
+COMMON = 65_000
+_RARE = 0xFFFF
 #: The mark of the token that ends every text.
 END = np.uint64(1)
 #: What stands before the first word.
 START = np.uint64(2)
-#: The word before last, the last word and the word itself.
-_GRAM = ["earlier", "before", "word"]
+#: Stands for all tokens when words are counted.
+_ALL = np.uint64(0)
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -49,57 +55,151 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-def _tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per word, and per end of a text, with the two words before it."""
-    kind = docs.schema[id_col].dataType.simpleString()
+def _packed(*arrays: np.ndarray) -> bytes:
+    raw = np.array([a.nbytes for a in arrays], dtype=np.int64).tobytes() + b"".join(a.tobytes() for a in arrays)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, *kinds: type) -> list[np.ndarray]:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    sizes = np.frombuffer(raw, np.int64, len(kinds))
+    begins = 8 * len(kinds) + np.cumsum(sizes) - sizes
+    return [np.frombuffer(raw[b : b + s], kind) for b, s, kind in zip(begins, sizes, kinds, strict=True)]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key is found once, in order of the keys, and which of them every key is."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
+    which = np.empty(len(keys), dtype=np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of all words, A-Z lower-cased, with an end after each text, and where texts begin."""
+    words = split_words(texts, SPACED)
+    marks = fingerprints(texts.data, words.starts, words.ends, lower=True)
+    return np.insert(marks, words.first[1:], END), words.first + np.arange(len(words.first))
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in in_slices(batches, "text", LARGE_SLICE_BYTES):
-            words = split_words(texts, SPACED)
-            marks = fingerprints(texts.data, words.starts, words.ends, lower=True)
-            marks = np.insert(marks, words.first[1:], END)
-            first = words.first + np.arange(len(words.first))
-            before = np.append(START, marks[:-1])
-            before[first[:-1]] = START
-            earlier = np.append(START, before[:-1])
-            earlier[first[:-1]] = START
-            owner = pa.array(np.repeat(np.arange(len(rows)), np.diff(first)))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id").take(owner), rows.column("row").take(owner),
-                 *(pa.array(m.view(np.int64)) for m in (earlier, before, marks))],
-                ["id", "row", *_GRAM],
-            )
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    return rows.mapInArrow(work, f"id {kind}, row long, earlier long, before long, word long")
-
-
-def _seated(rows: DataFrame, number: int) -> DataFrame:
-    """`rows` with `tables` drawn anew for their `customers`, given their `pull`."""
-    names = [c for c in rows.columns if c != "tables"]
+
+def _common_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """The most frequent words in order of their marks, their counts, and the number of all tokens."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            marks = [int(batch.column(c)[0].as_py()) & 0xFFFFFFFF for c in names if c in _GRAM]
-            rng = np.random.default_rng([number, batch.num_rows, *marks])
-            tables = seat(batch.column("customers").to_numpy(), batch.column("pull").to_numpy(), rng)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*names, "tables"])
+        for _, texts in in_slices(batches, "text", LARGE_SLICE_BYTES):
+            marks, counts = np.unique(_tokens(texts)[0], return_counts=True)
+            marks, counts = np.append(marks, [_ALL, START]), np.append(counts, [counts.sum(), len(texts)])
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    return rows.select(*names).mapInArrow(work, rows.select(*names).schema.add("tables", "long"))
+    counted = rows.select("text").mapInArrow(work, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    marks, counts = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    marks, counts = marks[(order := np.argsort(marks))], counts[order]
+    return marks, counts, int(counts[marks == _ALL].sum())
 
 
-def _served(rows: DataFrame, context: list[str], above: DataFrame) -> DataFrame:
-    """`rows` with `chance`, the word's probability in its context, and `pull`, the weight of a new table.
+def _dealt(rows: DataFrame, kind: str, common: np.ndarray, counts: np.ndarray, groups: int) -> DataFrame:
+    """Word triples by the group of their middle word, one row per slice of texts and group.
 
-    `above` has the probabilities in the next shorter context as `parent`.
+    `ids` of the slice's texts come with one of its rows.
     """
-    totals = rows.groupBy(*context).agg(F.sum("customers").alias("guests"), F.sum("tables").alias("taken"))
-    weight = F.lit(STRENGTH) + DISCOUNT * F.col("taken")
-    joined = rows.join(totals, context).join(above, [*context[1:], "word"]).withColumn("pull", weight * F.col("parent"))
-    chance = (F.col("customers") - DISCOUNT * F.col("tables") + F.col("pull")) / (F.col("guests") + STRENGTH)
-    return joined.withColumn("chance", chance).drop("guests", "taken", "parent")
+    shares = -(-counts // GROUP_TOKENS)
+
+    def coded(marks: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(common, marks), len(common) - 1)
+        return np.where(common[at] == marks, at, _RARE).astype(np.uint16)
+
+    start = coded(np.array([START]))
+    shares = np.append(shares, np.ones(_RARE + 1 - len(shares), dtype=np.int64)).astype(np.uint64)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in in_slices(batches, "text", LARGE_SLICE_BYTES):
+            marks, first = _tokens(texts)
+
+            def moved(values: np.ndarray, filler: np.ndarray) -> np.ndarray:
+                out = np.append(filler, values[:-1])
+                out[first[:-1]] = filler
+                return out
+
+            codes = [coded(marks)]
+            codes += [moved(codes[0], start)]
+            codes += [moved(codes[1], start)]
+            before = moved(marks, START)
+            earlier = moved(before, START)
+            # Nothing tells first words apart but their texts.
+            owner = np.repeat(np.arange(len(batch)), np.diff(first))
+            by = np.where(before == START, np.add.reduceat(marks, first[:-1])[owner], earlier)
+            share = mix(by) % shares[codes[1]]
+            group = (mix(before + mix(share)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
+            order = np.argsort(group, kind="stable")
+            ends = np.cumsum(np.bincount(group, minlength=groups))
+            learnt = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint8)
+            packs = []
+            for part in np.split(order, ends[:-1]):
+                triple = (x for word, code in zip((marks, before, earlier), codes, strict=True) for x in (code[part], word[part[code[part] == _RARE]]))
+                packs.append(_packed(np.bincount(owner[part], minlength=len(batch)).astype(np.uint32), learnt, *triple))
+            ids = pa.ListArray.from_arrays(pa.array([0] + [len(batch)] * groups, pa.int32()), batch.column("id"))
+            block = pa.array(np.full(groups, batch.column("row")[0].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(groups, dtype=np.int32)), block, ids, pa.array(packs, pa.binary())], ["group", "block", "ids", "pack"])
+
+    return rows.mapInArrow(work, f"group int, block long, ids array<{kind}>, pack binary")
+
+
+class _Restaurants:
+    """The restaurants of a group: distinct triples, pairs and words, and the customers of triples."""
+
+    def __init__(self, packs: list[bytes], common: np.ndarray) -> None:
+        parts = [_unpacked(p, np.uint32, np.uint8, *[np.uint16, np.uint64] * 3) for p in packs]
+        self.counts = [p[0] for p in parts]
+        learnt = np.concatenate([np.repeat(p[1], p[0]) for p in parts])
+
+        def marks(column: int) -> np.ndarray:
+            codes = np.concatenate([p[column] for p in parts])
+            out = common[np.minimum(codes, len(common) - 1)]
+            out[codes == _RARE] = np.concatenate([p[column + 1] for p in parts])
+            return out
+
+        word, before, earlier = marks(2), marks(4), marks(6)
+        room, pair = mix(mix(before) + earlier), mix(mix(before + np.uint64(1)) + word)
+        at, self.triple = _distinct(mix(room + mix(pair)))
+        self.customers = np.bincount(self.triple, learnt, len(at)).astype(np.int64)
+        self.room = _distinct(room[at])[1]
+        first, self.pair = _distinct(pair[at])
+        first = at[first]
+        self.before = _distinct(before[first])[1]
+        self.words, self.word = np.unique(word[first], return_inverse=True)
+        self.seen = np.bincount(self.word[self.pair], self.customers, len(self.words)).astype(np.int64)
+
+    def sweeps(self, parent: np.ndarray | None, number: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In each state, the probability of every triple, and the tables that pairs take for each word.
+
+        `parent` is the root's probability of each word; without it, it is estimated from this group.
+        """
+        rng = np.random.default_rng([seed, len(self.customers)])
+        tables = np.minimum(self.customers, 1)
+        guests = np.bincount(self.pair, tables).astype(np.int64)
+        taken = np.minimum(guests, 1)
+        if parent is None:
+            served = np.bincount(self.word, taken)
+            parent = root_chances(served, np.minimum(served, 1), served.sum(), (served > 0).sum(), (served > 0).sum())
+        full = (STRENGTH + np.bincount(self.room, self.customers))[self.room]
+        for left in reversed(range(number)):
+            near = (STRENGTH + DISCOUNT * np.bincount(self.before, taken))[self.before] * parent[self.word]
+            chance = (guests - DISCOUNT * taken + near) / (STRENGTH + np.bincount(self.before, guests))[self.before]
+            far = (STRENGTH + DISCOUNT * np.bincount(self.room, tables))[self.room] * chance[self.pair]
+            yield (self.customers - DISCOUNT * tables + far) / full, np.bincount(self.word, taken).astype(np.int64)
+            if not left:
+                return
+            tables = seat(self.customers, far, rng)
+            guests = np.bincount(self.pair, tables).astype(np.int64)
+            taken = seat(guests, near, rng)
+
+
+def root_chances(customers: np.ndarray, tables: np.ndarray, guests: int, taken: int, known: int) -> np.ndarray:
+    """The root's probability of each word; one unknown word is as likely as any without customers."""
+    return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * taken) / (known + 1)) / (STRENGTH + guests)
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,72 +211,69 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     learnt from, one by one. With nothing to learn from, every token is equally likely.
     """
     spark = docs.sparkSession
-    folder = scratch_path(spark, "pitmanyor")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    # Word triples that only occur in texts to be scored take part without customers.
-    learnt = _tokens(docs.filter(learn), id_col, text_col).select(*_GRAM, F.lit(1).cast("long").alias("n"))
-    others = _tokens(docs.filter(~F.coalesce(learn, F.lit(False))), id_col, text_col).select(*_GRAM, F.lit(0).cast("long").alias("n"))
-    one = F.least("customers", F.lit(1)).cast("long")
-    none = F.array().cast("array<double>")
-    alone = F.count_if(F.col("customers") == 1)
-    room = Window.partitionBy("earlier", "before")
-    grams = stored(learnt.union(others).groupBy(*_GRAM).agg(F.sum("n").alias("customers")), "grams")
-    # `taken` and `shared`: the tables of the triple and of its whole context in each sample.
-    again = grams.withColumn("alone", alone.over(room)).filter("customers > 1")
-    again = stored(again.withColumns({"tables": one, "taken": none, "shared": none}), "again-0")
-    pairs = grams.groupBy("before", "word").agg(
-        alone.alias("alone"), F.count_if(F.col("customers") > 0).alias("customers"), F.sum("customers").alias("seen"))
-    pairs = stored(pairs.withColumns({"tables": one, "chances": none}), "pairs-0")
-    words = pairs.groupBy("word").agg(F.sum("tables").alias("customers"), F.sum("seen").alias("seen"))
-    words = stored(words.withColumn("tables", one), "words-0")
-    pairs = pairs.drop("seen")
-    sums = words.agg(F.sum("seen"), F.count(F.when(F.col("seen") > 0, 1))).first()
-    total, known = sums[0] or 0, sums[1]
-    for number in range(BURN_IN + SAMPLES):
-        guests, taken = (x or 0 for x in words.agg(F.sum("customers"), F.sum("tables")).first())
-        pull = (STRENGTH + DISCOUNT * taken) / (known + 1)
-        parent = (F.col("customers") - DISCOUNT * F.col("tables") + pull) / F.lit(STRENGTH + guests)
-        near = _served(pairs, ["before"], words.select("word", parent.alias("parent")))
-        all_tables = F.col("alone") + F.sum("tables").over(room)
-        far = again.withColumn("all", all_tables)
-        if number >= BURN_IN:
-            near = near.withColumn("chances", F.array_append("chances", F.col("chance")))
-            far = far.withColumns({
-                "taken": F.array_append("taken", F.col("tables").cast("double")),
-                "shared": F.array_append("shared", F.col("all").cast("double")),
-            })
-        if number == BURN_IN + SAMPLES - 1:
-            break
-        far = far.join(near.select("before", "word", "chance"), ["before", "word"])
-        far = far.withColumn("pull", (F.lit(STRENGTH) + DISCOUNT * F.col("all")) * F.col("chance")).drop("all", "chance")
-        again = stored(_seated(far, number).drop("pull"), f"again-{number + 1}")
-        more = again.groupBy("before", "word").agg(F.sum("tables").alias("more"))
-        near = near.drop("chance").join(more, ["before", "word"], "left")
-        near = near.withColumn("customers", F.col("alone") + F.coalesce("more", F.lit(0))).drop("more")
-        pairs = stored(_seated(near, number).drop("pull"), f"pairs-{number + 1}")
-        words = pairs.groupBy("word").agg(F.sum("tables").alias("customers")).join(words.select("word", "seen"), "word")
-        words = stored(_seated(words.withColumn("pull", F.lit(pull)), number).drop("pull"), f"words-{number + 1}")
-    once = grams.filter("customers < 2").withColumns({"taken": F.lit(None).cast("array<double>"), "shared": F.lit(None).cast("array<double>")})
-    served = once.unionByName(far.select(once.columns)).select(
-        *_GRAM, "customers", "taken", F.sum("customers").over(room).alias("guests"),
-        alone.over(room).alias("alone"), F.max("shared").over(room).alias("shared"))
-    served = served.join(near.select("before", "word", "chances"), ["before", "word"]).join(words.select("word", "seen"), "word")
-    score = F.lit(0.0)
-    for k in range(SAMPLES):
-        tables, all_tables = F.coalesce(F.col("taken")[k], one), F.coalesce(F.col("shared")[k], F.col("alone"))
-        score += F.col("customers") - DISCOUNT * tables + (F.lit(STRENGTH) + DISCOUNT * all_tables) * F.col("chances")[k]
-    score = score / SAMPLES / (F.col("guests") + STRENGTH)
-    base = (F.col("seen") + 0.1) / F.lit(total + 0.1 * (known + 1))
-    model = served.select(*_GRAM, "seen", F.log10(base).alias("base"), F.log10(score).alias("chance"))
-    return (
-        _tokens(docs, id_col, text_col).join(model, _GRAM).groupBy("row")
-        .agg(
-            F.first("id").alias(id_col), F.count("*").alias("n_tokens"),
-            F.count(F.when(F.col("seen") > 0, 1)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-            F.sum("base").alias("base_score"), F.sum("chance").alias("score"),
-        ).drop("row")
-    )
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"))
+    common, counts, size = _common_words(rows)
+    if not size:
+        common, counts = np.array([_ALL]), np.array([0])
+    groups = -(-size // GROUP_TOKENS) or 1
+    dealt = _dealt(rows, kind, common, np.where(common == _ALL, 1, counts), groups)
+
+    def first_pass(key: tuple, found: pa.Table) -> pa.Table:
+        group = key[0].as_py()
+        here = _Restaurants(found["pack"].to_pylist(), common)
+        _, tables = next(islice(here.sweeps(None, BURN_IN + 1, group), BURN_IN, None))
+        shard = (here.words % np.uint64(groups)).astype(np.int64)
+        packs = [_packed(here.words[at], tables[at], here.seen[at]) for at in (np.flatnonzero(shard == s) for s in range(groups))]
+        return pa.table({"group": pa.array([group] * groups, pa.int32()), "shard": pa.array(range(groups), pa.int32()), "pack": pa.array(packs, pa.binary())})
+
+    def root(key: tuple, found: pa.Table) -> pa.Table:
+        parts = [_unpacked(p, np.uint64, np.int64, np.int64) for p in found["pack"].to_pylist()]
+        words, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        customers, seen = (np.bincount(at, np.concatenate([p[k] for p in parts]), len(words)).astype(np.int64) for k in (1, 2))
+        known = int((seen > 0).sum())
+        pull = (STRENGTH + DISCOUNT * known * groups) / (known * groups + 1)
+        tables = seat(customers, np.full(len(words), pull), np.random.default_rng([key[0].as_py(), len(words)]))
+        packs = [_packed(words[x], customers[x], tables[x], seen[x]) for x in np.split(at, np.cumsum([len(p[0]) for p in parts])[:-1])]
+        sums = {"guests": customers.sum(), "taken": tables.sum(), "known": known, "total": seen.sum()}
+        once = [1] + [0] * (len(parts) - 1)
+        return pa.table({"group": found["group"], "pack": pa.array(packs, pa.binary())} | {k: pa.array([int(v) * x for x in once], pa.int64()) for k, v in sums.items()})
+
+    path = f"{scratch_path(spark, 'pitmanyor')}/root"
+    seated = dealt.drop("ids", "block").repartition(groups, "group").groupBy("group").applyInArrow(first_pass, "group int, shard int, pack binary")
+    seated.groupBy("shard").applyInArrow(root, "group int, pack binary, guests long, taken long, known long, total long").write.parquet(path)
+    stored = spark.read.parquet(path)
+    guests, taken, known, total = (x or 0 for x in stored.agg(*(F.sum(c) for c in ("guests", "taken", "known", "total"))).first())
+
+    def second_pass(key: tuple, found: pa.Table) -> pa.Table:
+        is_root = pc.is_null(found["block"])
+        served = [_unpacked(p, np.uint64, *[np.int64] * 3) for p in found.filter(is_root)["pack"].to_pylist()]
+        found = found.filter(pc.invert(is_root)).sort_by("block")
+        here = _Restaurants(found["pack"].to_pylist(), common)
+        words, customers, tables, seen = (np.concatenate([p[k] for p in served]) for k in range(4))
+        order = np.argsort(words)
+        parent, seen = root_chances(customers, tables, guests, taken, known)[order], seen[order]
+        states = islice(here.sweeps(parent, BURN_IN + SAMPLES, key[0].as_py()), BURN_IN, None)
+        score = np.log10(sum(chance for chance, _ in states) / SAMPLES)[here.triple]
+        seen = seen[here.word[here.pair]][here.triple]
+        base = np.log10((seen + 0.1) / (total + 0.1 * (known + 1)))
+        sizes = np.concatenate(here.counts)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        sums = [np.bincount(owner, x, len(sizes)) for x in (base, score)]
+        sums = [sizes, np.bincount(owner, seen > 0, len(sizes)).astype(np.uint32), *sums]
+        cuts = np.cumsum([len(c) for c in here.counts])[:-1]
+        packs = [_packed(*x) for x in zip(*(np.split(s, cuts) for s in sums), strict=True)]
+        return pa.table({"group": found["group"], "block": found["block"], "ids": found["ids"], "pack": pa.array(packs, pa.binary())})
+
+    def gathered(found: pa.Table) -> pa.Table:
+        ids = pa.chunked_array([pc.list_flatten(c) for c in found["ids"].chunks])
+        parts = [_unpacked(p, np.uint32, np.uint32, np.float64, np.float64) for p in found.sort_by("group")["pack"].to_pylist()]
+        tokens, seen, base, score = (np.sum([p[k] for p in parts], axis=0) for k in range(4))
+        columns = {"n_tokens": tokens.astype(np.int64), "n_known": seen.astype(np.int64), "train_tokens": np.full(len(ids), total), "base_score": base, "score": score}
+        return pa.table({id_col: ids} | columns)
+
+    roots = stored.select("group", F.lit(None).cast("long").alias("block"), F.lit(None).cast(f"array<{kind}>").alias("ids"), "pack")
+    scored = dealt.union(roots).repartition(groups, "group").groupBy("group").applyInArrow(second_pass, f"group int, block long, ids array<{kind}>, pack binary")
+    return scored.groupBy("block").applyInArrow(gathered, f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

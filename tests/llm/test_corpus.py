@@ -432,14 +432,42 @@ def test_likelihood_depends_on_the_two_words_before(spark):
 
 
 def test_likelihood_stores_word_triples_once(spark, monkeypatch, tmp_path):
-    # Made-up texts: most word triples are seen once, and only the others are sampled again.
+    # Made-up texts: most word triples are seen once. They are sent packed, so none is stored as a row.
     monkeypatch.setattr(pitmanyor, "scratch_path", lambda *_: str(tmp_path))
     docs = spark.createDataFrame([(i, f"a b {i} c{i} d{i} a b a b") for i in range(30)], "doc_id int, text string")
     assert pitmanyor.score_texts(docs, F.lit(True)).filter("score < 0").count() == 30
     stored = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
     once = sum(rows.filter("customers = 1").count() for rows in stored if "earlier" in rows.columns)
-    # Five triples of each text hold its number or a word made of it.
-    assert once == 30 * 5
+    assert stored and once == 0
+
+
+def test_likelihood_stores_less_than_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(pitmanyor, "scratch_path", lambda *_: str(tmp_path))
+    # Made-up texts of few words in random order, so that most word triples differ.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 300, 2000)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert pitmanyor.score_texts(docs, F.lit(True)).count() == 40
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < sum(map(len, texts)) / 10
+
+
+def test_likelihood_hardly_depends_on_the_number_of_groups(spark, monkeypatch):
+    # Made-up texts in which every word but the first follows from the one before it.
+    texts = [" ".join(f"w{(i + k) % 7}" for k in range(20)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+
+    def scores():
+        return {r.doc_id: r for r in pitmanyor.score_texts(docs.repartition(3), F.col("doc_id") < 50).collect()}
+
+    whole = scores()
+    assert scores() == whole
+    monkeypatch.setattr(pitmanyor, "GROUP_TOKENS", 150)
+    parts = scores()
+    assert len(parts) == len(whole) == 60
+    for key, row in whole.items():
+        assert (parts[key].n_tokens, parts[key].n_known, parts[key].train_tokens) == (row.n_tokens, row.n_known, row.train_tokens)
+        assert parts[key].base_score == pytest.approx(row.base_score)
+        assert parts[key].score == pytest.approx(row.score, rel=0.5) and parts[key].score > row.base_score
 
 
 def test_pipeline_drops_rows_whatever_their_ids(spark):
